@@ -171,3 +171,38 @@ LEFT JOIN reg ON reg.channel_id = c.channel_id AND reg.date = m.date
 LEFT JOIN eff ON eff.channel_id = c.channel_id AND eff.date = m.date
 LEFT JOIN act ON act.channel_id = c.channel_id AND act.date = m.date
 """
+
+
+def run_channel_month_job(tables: dict[str, DataFrame], target: str, months: Sequence[str],
+                          start_day: int = 1, tz: str = "UTC", channel_id: int | None = None,
+                          limit: int | None = None) -> DataFrame:
+    """Compute the KPI report and upsert it into ``target``; returns the run summary."""
+    from chanscope.sources import sinks
+
+    report = build_channel_month(tables, months, start_day, tz, channel_id, limit)
+    return sinks.upsert(report, target, KEY)
+
+
+def busiest_channel(users: DataFrame) -> int | None:
+    """The channel id held by the most player rows (ties: smallest id)."""
+    top = (users.filter(F.col("channel_id").isNotNull()).groupBy("channel_id").count()
+           .orderBy(F.desc("count"), F.asc("channel_id")).limit(1).collect())
+    return top[0]["channel_id"] if top else None
+
+
+def channel_month_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Report table after two overlapping runs, the second for one channel only.
+
+    Run 1: 2019-01 to 2020-06, all active channels.  Run 2: 2020-01 to
+    2020-12 for the busiest channel.  Both upsert into one fresh table.
+    """
+    from chanscope.functions.periods import month_range
+    from chanscope.session import scratch_path
+
+    t = load(spark, root, "channels", "game_users", "game_payments", "game_roles",
+             "play_logins")
+    target = scratch_path(spark, "channel-month-rerun")
+    run_channel_month_job(t, target, month_range("2019-01", "2020-06"))
+    run_channel_month_job(t, target, month_range("2020-01", "2020-12"),
+                          channel_id=busiest_channel(t["game_users"]))
+    return spark.read.parquet(target).select("channel_id", "date", "date_time", *METRICS)
