@@ -159,3 +159,100 @@ def channel_risk_rerun_late_logins(spark: SparkSession, root: str) -> DataFrame:
     run_channel_risk_job(t, out_root)
     return spark.read.parquet(f"{out_root}/channel_risk").select(
         "channel_id", "date", "date_time", *COUNTS)
+
+
+# Reference SQL (DuckDB dialect) over the operator tables registered as views,
+# for months 2019-01 to 2020-12 in UTC.  Used to test the Spark plans.
+_BASE_CTE = """months AS (
+  SELECT strftime(m, '%Y-%m') AS date, CAST(epoch(m) AS BIGINT) AS date_time,
+         CAST(epoch(m) AS BIGINT) AS win_start,
+         CAST(epoch(m + INTERVAL 1 MONTH) AS BIGINT) - 1 AS win_end
+  FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2021-01-01', INTERVAL 1 MONTH) AS t(m)),
+players AS (SELECT user_id, channel_id, username FROM game_users
+            WHERE user_id IS NOT NULL AND channel_id IS NOT NULL),
+wl AS (SELECT DISTINCT l.login_id, l.user_id, l.username, l.unique_flag, l.ip, m.date
+       FROM play_logins l JOIN months m ON l.login_time BETWEEN m.win_start AND m.win_end
+       WHERE l.user_id IS NOT NULL)"""
+
+SHARED_DEVICES_SQL = f"""
+WITH {_BASE_CTE}
+SELECT p.channel_id, wl.date, wl.unique_flag, COUNT(DISTINCT wl.user_id) AS user_count
+FROM wl JOIN players p USING (user_id) WHERE wl.unique_flag IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT wl.user_id) >= 5
+"""
+
+SHARED_IPS_SQL = f"""
+WITH {_BASE_CTE}
+SELECT p.channel_id, wl.date, wl.ip, COUNT(DISTINCT wl.user_id) AS user_count
+FROM wl JOIN players p USING (user_id) WHERE wl.ip IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT wl.user_id) >= 10
+"""
+
+ONE_LOGIN_USERS_SQL = f"""
+WITH {_BASE_CTE}
+SELECT p.channel_id, wl.date, wl.user_id, MAX(wl.username) AS username
+FROM wl JOIN players p USING (user_id)
+GROUP BY 1, 2, 3
+HAVING COUNT(wl.unique_flag) = 1 AND MAX(wl.username) IS NOT NULL
+"""
+
+CHANNELS_WITHOUT_USERS_SQL = """
+SELECT DISTINCT c.channel_id FROM channels c
+WHERE c.status > 0 AND c.channel_is_delete = 0 AND c.channel_id > 0
+  AND NOT EXISTS (SELECT 1 FROM game_users u WHERE u.channel_id = c.channel_id)
+"""
+
+_COVERED_CTE = f"""{_BASE_CTE},
+chans AS (SELECT DISTINCT c.channel_id FROM channels c
+          WHERE c.status > 0 AND c.channel_is_delete = 0 AND c.channel_id > 0
+            AND EXISTS (SELECT 1 FROM players p WHERE p.channel_id = c.channel_id)),
+cl AS (SELECT wl.*, p.channel_id, p.username AS player_name
+       FROM wl JOIN players p USING (user_id) JOIN chans USING (channel_id))"""
+
+SHARED_DEVICE_USERS_SQL = f"""
+WITH {_COVERED_CTE},
+flagged AS (SELECT channel_id, date, unique_flag FROM cl WHERE unique_flag IS NOT NULL
+            GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT user_id) >= 5)
+SELECT DISTINCT cl.channel_id, cl.date, m.date_time, cl.user_id, cl.player_name AS username,
+       cl.unique_flag
+FROM cl JOIN flagged USING (channel_id, date, unique_flag) JOIN months m USING (date)
+"""
+
+SHARED_IP_USERS_SQL = f"""
+WITH {_COVERED_CTE},
+flagged AS (SELECT channel_id, date, ip FROM cl WHERE ip IS NOT NULL
+            GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT user_id) >= 10)
+SELECT DISTINCT cl.channel_id, cl.date, m.date_time, cl.user_id, cl.player_name AS username,
+       cl.ip
+FROM cl JOIN flagged USING (channel_id, date, ip) JOIN months m USING (date)
+"""
+
+CHANNEL_RISK_REPORT_SQL = f"""
+WITH {_COVERED_CTE},
+dev AS (SELECT channel_id, date, COUNT(*) AS n FROM (
+          SELECT channel_id, date, unique_flag FROM cl WHERE unique_flag IS NOT NULL
+          GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT user_id) >= 5) GROUP BY 1, 2),
+ipc AS (SELECT channel_id, date, COUNT(*) AS n FROM (
+          SELECT channel_id, date, ip FROM cl WHERE ip IS NOT NULL
+          GROUP BY 1, 2, 3 HAVING COUNT(DISTINCT user_id) >= 10) GROUP BY 1, 2),
+ones AS (SELECT channel_id, date, user_id, MAX(username) AS username FROM cl
+         GROUP BY 1, 2, 3 HAVING COUNT(unique_flag) = 1 AND MAX(username) IS NOT NULL),
+onec AS (SELECT channel_id, date, COUNT(*) AS n FROM ones GROUP BY 1, 2),
+eff AS (SELECT o.channel_id, o.date, COUNT(DISTINCT r.role_id) AS n
+        FROM ones o JOIN game_roles r ON r.username = o.username
+        JOIN months m ON m.date = o.date AND r.dabiao_time BETWEEN m.win_start AND m.win_end
+        WHERE r.is_effective = 1 GROUP BY 1, 2),
+grid AS (SELECT c.channel_id, m.date, m.date_time,
+                CAST(COALESCE(dev.n, 0) AS BIGINT) AS same_unique_flag_user_count,
+                CAST(COALESCE(ipc.n, 0) AS BIGINT) AS same_ip_user_count,
+                CAST(COALESCE(onec.n, 0) AS BIGINT) AS one_login_user_count,
+                CAST(COALESCE(eff.n, 0) AS BIGINT) AS one_login_effective_user_count
+         FROM chans c CROSS JOIN months m
+         LEFT JOIN dev ON dev.channel_id = c.channel_id AND dev.date = m.date
+         LEFT JOIN ipc ON ipc.channel_id = c.channel_id AND ipc.date = m.date
+         LEFT JOIN onec ON onec.channel_id = c.channel_id AND onec.date = m.date
+         LEFT JOIN eff ON eff.channel_id = c.channel_id AND eff.date = m.date)
+SELECT * FROM grid
+WHERE same_unique_flag_user_count + same_ip_user_count + one_login_user_count
+      + one_login_effective_user_count > 0
+"""

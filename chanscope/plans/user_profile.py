@@ -143,3 +143,97 @@ def first_login_delay(spark: SparkSession, root: str) -> DataFrame:
     delay = (F.col("first_login") - F.col("reg_time")).cast("bigint")
     return first.select("user_id", delay.alias("delay_seconds"),
                         format_duration(delay).alias("delay_text"))
+
+
+# Reference SQL (DuckDB dialect) over the operator tables registered as views,
+# for months 2019-01 to 2020-12 in UTC.  Used to test the Spark plans.
+_BASE_CTE = """months AS (
+  SELECT strftime(m, '%Y-%m') AS date, CAST(epoch(m) AS BIGINT) AS date_time,
+         CAST(epoch(m) AS BIGINT) AS win_start,
+         CAST(epoch(m + INTERVAL 1 MONTH) AS BIGINT) - 1 AS win_end
+  FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2021-01-01', INTERVAL 1 MONTH) AS t(m)),
+players AS (SELECT user_id, channel_id, username FROM game_users
+            WHERE user_id IS NOT NULL AND channel_id IS NOT NULL),
+wl AS (SELECT DISTINCT l.login_id, l.user_id, l.unique_flag, l.ip, m.date
+       FROM play_logins l JOIN months m ON l.login_time BETWEEN m.win_start AND m.win_end
+       WHERE l.user_id IS NOT NULL)"""
+
+USER_DEVICE_REPORT_SQL = f"""
+WITH {_BASE_CTE},
+per_dev AS (SELECT user_id, date, unique_flag, COUNT(*) AS n FROM wl GROUP BY 1, 2, 3)
+SELECT p.channel_id, d.date, m.date_time, d.user_id,
+       CAST(COALESCE(MAX(CASE WHEN d.unique_flag IS NOT NULL THEN d.n END), 0) AS BIGINT)
+         AS same_unique_flag_count,
+       CAST(COALESCE(SUM(CASE WHEN d.unique_flag IS NOT NULL THEN d.n END), 0) AS BIGINT)
+         AS unique_flag_count,
+       CAST(1609459200 AS BIGINT) AS update_time
+FROM per_dev d JOIN players p USING (user_id) JOIN months m USING (date)
+GROUP BY p.channel_id, d.date, m.date_time, d.user_id
+"""
+
+USER_IDENTIFIERS_SQL = f"""
+WITH {_BASE_CTE},
+dev AS (SELECT user_id, date, list_sort(list(unique_flag)) AS devices FROM wl
+        WHERE unique_flag IS NOT NULL GROUP BY 1, 2),
+ipl AS (SELECT user_id, date, list_sort(list(ip)) AS ips FROM wl
+        WHERE ip IS NOT NULL GROUP BY 1, 2)
+SELECT p.user_id, m.date, COALESCE(dev.devices, []) AS devices, COALESCE(ipl.ips, []) AS ips
+FROM players p CROSS JOIN months m
+LEFT JOIN dev ON dev.user_id = p.user_id AND dev.date = m.date
+LEFT JOIN ipl ON ipl.user_id = p.user_id AND ipl.date = m.date
+"""
+
+IDENTIFIER_OVERLAP_MONTHS_SQL = f"""
+WITH {_BASE_CTE},
+ipl AS (SELECT user_id, date, list_sort(list(ip)) AS ips FROM wl
+        WHERE ip IS NOT NULL AND user_id IN (SELECT user_id FROM players) GROUP BY 1, 2),
+pairs AS (SELECT b.user_id, b.date, a.ips AS a, b.ips AS b FROM ipl b JOIN ipl a
+          ON a.user_id = b.user_id
+         AND a.date = strftime(CAST(b.date || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m'))
+SELECT user_id, date,
+       CASE WHEN len(a) > len(b) THEN list_filter(a, lambda x: list_contains(b, x))
+            ELSE list_filter(b, lambda x: list_contains(a, x)) END AS overlap
+FROM pairs
+"""
+
+USERS_WITH_IDENTIFIER_SQL = f"""
+WITH {_BASE_CTE}
+SELECT wl.user_id, wl.date, COUNT(*) AS n_logins FROM wl
+WHERE wl.unique_flag = '00000000-0000-0000-0000-000000000000'
+  AND wl.user_id IN (SELECT user_id FROM players)
+GROUP BY 1, 2
+"""
+
+USER_SLICE_TOP_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY user_id DESC) AS BIGINT) AS rank,
+       user_id, username, channel_id, reg_time
+FROM game_users WHERE user_id IS NOT NULL AND channel_id IS NOT NULL
+ORDER BY user_id DESC LIMIT 1000
+"""
+
+USER_TOTAL_PAGES_SQL = """
+SELECT CAST(COUNT(DISTINCT user_id) AS BIGINT) AS user_total,
+       CAST(CEIL(COUNT(DISTINCT user_id) / 1000.0) AS BIGINT) AS pages
+FROM game_users WHERE user_id IS NOT NULL AND channel_id IS NOT NULL
+"""
+
+FIRST_CHANNELS_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY channel_id) AS BIGINT) AS rank, channel_id
+FROM channels WHERE status > 0 AND channel_is_delete = 0 AND channel_id > 0
+ORDER BY channel_id LIMIT 10
+"""
+
+ACTIVE_CHANNELS_SQL = """
+SELECT channel_id, status, channel_is_delete, channel_name FROM channels
+WHERE status > 0 AND channel_is_delete = 0 AND channel_id > 0
+"""
+
+FIRST_LOGIN_DELAY_SQL = """
+SELECT u.user_id, CAST(MIN(l.login_time) - u.reg_time AS BIGINT) AS delay_seconds,
+       CAST((MIN(l.login_time) - u.reg_time) // 3600 AS VARCHAR) || ':' ||
+       CAST(((MIN(l.login_time) - u.reg_time) % 3600) // 60 AS VARCHAR) || ':' ||
+       CAST((MIN(l.login_time) - u.reg_time) % 60 AS VARCHAR) AS delay_text
+FROM game_users u JOIN play_logins l ON l.user_id = u.user_id AND l.login_time >= u.reg_time
+WHERE u.reg_time IS NOT NULL
+GROUP BY u.user_id, u.reg_time
+"""
