@@ -34,3 +34,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared work folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{workspace(spark)}/chanscope/rdd")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions run inside ``mapInPandas``/``applyInPandasWithState`` are
+    pickled on the driver; registering their module here means executors
+    do not need this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -22,6 +23,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, Decimal):
         return str(v.quantize(Decimal("0.01"))) if v.as_tuple().exponent < 0 else str(v)
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
