@@ -1,0 +1 @@
+"""Bulk ingestion of YAML documents stored in a table column."""

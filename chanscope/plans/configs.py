@@ -1,0 +1,42 @@
+"""Channel configuration corpus: typed ingest, entry table and strict key audit."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from chanscope.documents import yaml_ingest
+from chanscope.sources.tables import read_table
+
+_LIMITS = T.StructType([T.StructField(n, T.IntegerType()) for n in ("cap", "interval", "ttl")])
+
+# The typed form of one channel config document.
+CHANNEL_CONFIG = T.StructType([
+    T.StructField("channel_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("enabled", T.BooleanType()),
+    T.StructField("start_day", T.IntegerType()),
+    T.StructField("budget", T.DoubleType()),
+    T.StructField("launch", T.TimestampType()),
+    T.StructField("payout_ratio", T.DoubleType()),
+    T.StructField("tags", T.ArrayType(T.StringType())),
+    T.StructField("defaults", _LIMITS),
+    T.StructField("limits", _LIMITS),
+])
+
+
+def ingest_channel_configs(spark: SparkSession, root: str,
+                           all_documents: bool = True) -> DataFrame:
+    """Typed config rows, one per document, with line-numbered errors and rejects."""
+    docs = read_table(spark, root, "config_docs")
+    return yaml_ingest.ingest_yaml(docs, CHANNEL_CONFIG, all_documents=all_documents)
+
+
+def config_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every config leaf as (document, path, type, value, line), merges expanded."""
+    return yaml_ingest.yaml_entries(read_table(spark, root, "config_docs"))
+
+
+def audit_config_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys unknown to the config schema, and keys repeated within one mapping."""
+    return yaml_ingest.audit_keys(read_table(spark, root, "config_docs"), CHANNEL_CONFIG)

@@ -1,0 +1,91 @@
+"""YAML ingestion on small made-up config documents."""
+
+import pytest
+from pyspark.sql import types as T
+
+from chanscope.documents import yaml_ingest
+from chanscope.documents.yaml_values import resolve_plain
+from chanscope.plans.configs import CHANNEL_CONFIG
+
+
+@pytest.mark.parametrize("text,kind,value", [
+    ("y", "bool", True), ("Off", "bool", False), ("~", "null", None), ("", "null", None),
+    ("0x1F", "int", 31), ("0o17", "int", 15), ("017", "int", 15), ("0b101", "int", 5),
+    ("1_000", "int", 1000), ("-12", "int", -12), ("1e3", "str", "1e3"),
+    ("1e+3", "float", 1000.0), (".5", "float", 0.5), ("1:20", "str", "1:20"),
+    ("99999999999999999999", "float", 1e20), ("18446744073709551615", "int", (1 << 64) - 1),
+    ("12x", "str", "12x"), ("35%", "str", "35%"),
+])
+def test_scalar_resolution(text, kind, value):
+    assert resolve_plain(text) == (kind, value)
+
+
+def test_timestamps():
+    assert resolve_plain("2019-11-08")[0] == "timestamp"
+    assert resolve_plain("2019-11-08T10:00:00Z")[0] == "timestamp"
+    assert resolve_plain("2019-1-8 1:2:3.5")[0] == "timestamp"
+    assert resolve_plain("2019-11-19 10:00:00.5 +8") == ("str", "2019-11-19 10:00:00.5 +8")
+
+
+DOCS = [
+    (1, "channel_id: 7\ndefaults: &d {cap: 1, ttl: 9}\nalt: &e {cap: 2, interval: 3}\n"
+        "limits:\n  cap: 100\n  <<: [*d, *e]\n  ttl: 5\n"),
+    (2, "channel_id: 0x10\nstart_day: 1.9\nbudget: 1e3\nenabled: on\ntags: [a, 1, [x], b]\n"),
+    (3, "channel_id: 1\nlimits: *missing\n"),
+    (4, "channel_id: [unclosed\n"),
+    (5, "channel_id: 3\nchannel_id: 4\nmystery: yes\n---\nchannel_id: 5\n"),
+    (6, "a: &x\n  b: *x\n"),
+    (7, ""),
+    (8, "channel_id: 9223372036854775808\nname: !!binary '@@'\n"),
+]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    return spark.createDataFrame(DOCS, "doc_id long, body string")
+
+
+def test_typed_rows(docs):
+    rows = {(r["doc_id"], r["document"]): r for r in
+            yaml_ingest.ingest_yaml(docs, CHANNEL_CONFIG, all_documents=True).collect()}
+    r1 = rows[(1, 0)]
+    # the merge overwrites keys before it; the earlier map of the list wins
+    assert (r1["limits"]["cap"], r1["limits"]["interval"], r1["limits"]["ttl"]) == (1, 3, 5)
+    r2 = rows[(2, 0)]
+    assert r2["channel_id"] == 16 and r2["start_day"] == 1 and r2["enabled"] is True
+    assert r2["budget"] is None and any("line 3" in e and "1e3" in e for e in r2["errors"])
+    assert r2["tags"] == ["a", "1", "b"] and any("!!seq" in e for e in r2["errors"])
+    assert rows[(3, 0)]["rejected"] and rows[(4, 0)]["rejected"]
+    r5 = rows[(5, 0)]
+    assert r5["channel_id"] == 4 and r5["extra"] == {"mystery": "yes"}
+    assert rows[(5, 1)]["channel_id"] == 5
+    assert (6, 0) in rows and (7, 0) not in rows
+    r8 = rows[(8, 0)]
+    assert r8["channel_id"] is None and len(r8["errors"]) >= 1
+
+
+def test_entries_expand_merges_and_flag_cycles(docs):
+    e = yaml_ingest.yaml_entries(docs).collect()
+    limits = {r["path"]: r["value"] for r in e if r["doc_id"] == 1}
+    assert limits["limits.cap"] == "1" and limits["limits.interval"] == "3"
+    assert limits["limits.ttl"] == "5"
+    assert any(r["doc_id"] == 6 and r["type"] == "error" for r in e)
+    assert any(r["doc_id"] == 3 and r["type"] == "error" for r in e)
+
+
+def test_audit_reports_unknown_and_duplicate_keys(docs):
+    a = {(r["doc_id"], r["path"], r["issue"]) for r in
+         yaml_ingest.audit_keys(docs, CHANNEL_CONFIG).collect()}
+    assert (5, "channel_id", "duplicate_key") in a
+    assert (5, "mystery", "unknown_key") in a
+    assert (1, "alt", "unknown_key") in a
+    assert not any(p == "limits.cap" for _, p, _ in a)
+
+
+def test_config_corpus_runs(spark, root):
+    from chanscope.plans import configs
+    n_docs = spark.read.parquet(f"{root}/config_docs.parquet").count()
+    typed = configs.ingest_channel_configs(spark, root, all_documents=False)
+    assert typed.select("doc_id").distinct().count() <= n_docs
+    assert configs.config_entries(spark, root).count() > 0
+    assert isinstance(configs.audit_config_keys(spark, root).schema, T.StructType)
