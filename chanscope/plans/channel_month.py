@@ -183,6 +183,19 @@ def run_channel_month_job(tables: dict[str, DataFrame], target: str, months: Seq
     return sinks.upsert(report, target, KEY)
 
 
+def channel_month_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Written, failed and total report rows per month of one KPI job run.
+
+    The run upserts the standard report into a fresh table; the overall
+    totals are on the row whose date is NULL.
+    """
+    from chanscope.session import scratch_path
+
+    t = load(spark, root, "channels", "game_users", "game_payments", "game_roles",
+             "play_logins")
+    return run_channel_month_job(t, scratch_path(spark, "channel-month-run"), REPORT_MONTHS)
+
+
 def busiest_channel(users: DataFrame) -> int | None:
     """The channel id held by the most player rows (ties: smallest id)."""
     top = (users.filter(F.col("channel_id").isNotNull()).groupBy("channel_id").count()

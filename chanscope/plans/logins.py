@@ -40,6 +40,12 @@ def month_partitioned_logins(spark: SparkSession, root: str) -> DataFrame:
                        "ingest_time", "date", "date_time")
 
 
+def login_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landing rows the typed ingest refuses, with the reason."""
+    _, bad = split_logins(read_table(spark, root, "play_logins"))
+    return bad.select("login_id", "user_id", "login_time", "ingest_time", "reason")
+
+
 def ingest_logins(spark: SparkSession, root: str, target: str, quarantine: str) -> None:
     """Write accepted logins partitioned by month (rewriting only those months)
     and the bad rows with their reason."""

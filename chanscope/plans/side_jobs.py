@@ -42,6 +42,13 @@ def register_accounts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def register_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-up payloads refused with error code 1001."""
+    _, rejects = api_bodies.register_accounts(read_table(spark, root, "api_payloads"),
+                                              read_table(spark, root, "accounts"))
+    return rejects
+
+
 def append_registered_accounts(spark: SparkSession, root: str, accounts_out: str,
                                rejects_out: str) -> None:
     """Append accepted sign-ups to an accounts table and write the rejects."""
@@ -56,6 +63,11 @@ def import_entrants(spark: SparkSession, root: str) -> DataFrame:
     return entrants.import_entrants(read_table(spark, root, "entrant_lists"))
 
 
+def entrant_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Entries per submitted list, and the pool total on the row with a NULL list id."""
+    return entrants.entry_counts(import_entrants(spark, root))
+
+
 def draw_winners(spark: SparkSession, root: str, k: int = 10, seed: int = SEED) -> DataFrame:
     """Seeded uniform draw of k entries without replacement."""
     winners, _ = draw(import_entrants(spark, root), k, ["list_id", "pos"], seed)
