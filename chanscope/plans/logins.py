@@ -54,20 +54,23 @@ def ingest_logins(spark: SparkSession, root: str, target: str, quarantine: str)
     bad.write.mode("overwrite").parquet(quarantine)
 
 
-def channel_active_users_approx(spark: SparkSession, root: str,
-                                rsd: float = 0.01) -> DataFrame:
-    """Approximate monthly active players per channel (HyperLogLog++ sketches).
+def channel_active_users_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Approximate monthly active players per channel from HyperLogLog sketches.
 
-    Sketches merge map-side, so the shuffle carries one small sketch per
-    channel, month and task instead of player ids.
+    Logins are first reduced map-side to distinct (player, month), so a
+    player with millions of logins costs one row per month; the join then
+    feeds one mergeable sketch per channel and month (``lg_k = 14`` gives a
+    relative standard error near 0.8%).
     """
     logins = read_table(spark, root, "play_logins").filter(
         F.col("user_id").isNotNull() & F.col("login_time").isNotNull())
     players = attributed_users(read_table(spark, root, "game_users")).select(
         "user_id", "channel_id")
-    lm = logins.select("user_id", month_of(F.col("login_time")).alias("date"))
-    return lm.join(players, "user_id").groupBy("channel_id", "date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_estimate"))
+    lm = logins.select("user_id", month_of(F.col("login_time")).alias("date")).distinct()
+    sketches = lm.join(players, "user_id").groupBy("channel_id", "date").agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+    return sketches.select("channel_id", "date", F.hll_sketch_estimate("sketch").cast("double")
+                           .alias("active_users_estimate"))
 
 
 MONTH_PARTITIONED_LOGINS_SQL = """

@@ -21,6 +21,7 @@ from chanscope.sources import sinks
 # The device id of the emulator build that many players share.
 EMULATOR_DEVICE = "00000000-0000-0000-0000-000000000000"
 PAGE_SIZE = 1000
+DAY = 86400
 
 
 def build_user_device(tables: dict[str, DataFrame], months: Sequence[str], tz: str = "UTC",
@@ -131,15 +132,28 @@ def active_channels(spark: SparkSession, root: str, channel_id: int | None = Non
 
 
 def first_login_delay(spark: SparkSession, root: str) -> DataFrame:
-    """Seconds (and H:M:S) from registration to the first login at or after it."""
+    """Seconds (and H:M:S) from registration to the first login at or after it.
+
+    Logins are first reduced to the earliest login per player and day, so a
+    player with millions of logins brings at most one row per day to the
+    join.  Only the registration day needs raw login times: logins earlier
+    that day do not count, so that one day is resolved exactly from the
+    player's logins of that day alone.
+    """
     t = load(spark, root, "game_users", "play_logins")
-    users = t["game_users"].filter(F.col("reg_time").isNotNull()).select("user_id", "reg_time")
-    # Distinct login times first: bursts and repeated rows collapse before the join.
+    users = t["game_users"].filter(F.col("reg_time").isNotNull()).select(
+        "user_id", "reg_time", F.floor(F.col("reg_time") / DAY).alias("reg_day"))
     lg = (t["play_logins"].filter(F.col("user_id").isNotNull() & F.col("login_time").isNotNull())
-          .select("user_id", "login_time").distinct())
-    j = users.join(lg, (users.user_id == lg.user_id) & (lg.login_time >= users.reg_time)) \
-        .select(users.user_id, users.reg_time, lg.login_time)
-    first = j.groupBy("user_id", "reg_time").agg(F.min("login_time").alias("first_login"))
+          .select("user_id", "login_time", F.floor(F.col("login_time") / DAY).alias("day")))
+    daily = lg.groupBy("user_id", "day").agg(F.min("login_time").alias("first_t"))
+    later = (users.join(daily, "user_id").filter(F.col("day") > F.col("reg_day"))
+             .groupBy("user_id").agg(F.min("first_t").alias("t_later")))
+    same_day = (users.join(lg.withColumnRenamed("day", "reg_day"), ["user_id", "reg_day"])
+                .filter(F.col("login_time") >= F.col("reg_time"))
+                .groupBy("user_id").agg(F.min("login_time").alias("t_same")))
+    first = (users.join(same_day, "user_id", "left").join(later, "user_id", "left")
+             .select("user_id", "reg_time", F.coalesce("t_same", "t_later").alias("first_login"))
+             .filter(F.col("first_login").isNotNull()))
     delay = (F.col("first_login") - F.col("reg_time")).cast("bigint")
     return first.select("user_id", delay.alias("delay_seconds"),
                         format_duration(delay).alias("delay_text"))
