@@ -44,3 +44,8 @@ def account_addresses(accounts: DataFrame, addresses: DataFrame) -> DataFrame:
                          "address")
     return accounts.select("id", "username").join(a, "id", "left").select(
         "id", "username", "address_id", "address")
+
+
+def restrict_to(df: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose keys appear in ``members`` (a semi-join, never a list in SQL)."""
+    return df.join(members.select(*keys).distinct(), keys, "left_semi")

@@ -196,6 +196,20 @@ def channel_month_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return run_channel_month_job(t, scratch_path(spark, "channel-month-run"), REPORT_MONTHS)
 
 
+def report_table(root: str, start_day: int) -> str:
+    """Each start day has its own report table: full months, from day 7, from day 10."""
+    return f"{root}/channel_month" if start_day == 1 else f"{root}/channel_month_day{start_day}"
+
+
+def run_offset_reports(tables: dict[str, DataFrame], out_root: str, months: Sequence[str],
+                       start_days: Sequence[int] = (1, 7, 10), tz: str = "UTC",
+                       channel_id: int | None = None,
+                       limit: int | None = None) -> dict[int, DataFrame]:
+    """Upsert the KPI report of every start day into its own table; returns the summaries."""
+    return {d: run_channel_month_job(tables, report_table(out_root, d), months, d, tz,
+                                     channel_id, limit) for d in start_days}
+
+
 def busiest_channel(users: DataFrame) -> int | None:
     """The channel id held by the most player rows (ties: smallest id)."""
     top = (users.filter(F.col("channel_id").isNotNull()).groupBy("channel_id").count()

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from chanscope.functions.periods import epoch_seconds
 from chanscope.functions.scalars import lenient_int
@@ -29,6 +28,26 @@ def _string_field(v: Column, key: str) -> Column:
     return F.when(_kind(f) == F.lit("STRING"), F.try_variant_get(f, "$", "string"))
 
 
+def json_records(df: DataFrame, col: str, fields: list[str],
+                 keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Rows from stored JSON arrays of objects whose values are strings.
+
+    Each object element gives one row with its 0-based ``pos`` and the
+    listed fields as strings (NULL when missing or not a string).  Bodies
+    that are not a JSON array come back as rejects.
+    """
+    parsed = df.select(*keep, F.try_parse_json(col).alias("v"))
+    ok = F.coalesce(_kind(F.col("v")) == F.lit("ARRAY"), F.lit(False))
+    rejects = parsed.filter(~ok).select(*keep, F.lit("body is not a JSON array")
+                                        .alias("reason"))
+    elems = (parsed.filter(ok)
+             .select(*keep, F.posexplode(F.try_variant_get("v", "$", "array<variant>")))
+             .filter(_kind(F.col("col")) == F.lit("OBJECT")))
+    rows = elems.select(*keep, F.col("pos").cast("int").alias("pos"),
+                        *[_string_field(F.col("col"), k).alias(k) for k in fields])
+    return rows, rejects
+
+
 def channel_feed_records(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed channel rows from ``channel_list`` bodies, and rejected payloads.
 
@@ -37,18 +56,12 @@ def channel_feed_records(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     malformed, non-string or out of range).
     """
     feed = payloads.filter(F.col("endpoint") == F.lit("channel_list"))
-    parsed = feed.select("payload_id", F.try_parse_json("body").alias("v"))
-    ok = _kind(F.col("v")) == F.lit("ARRAY")
-    rejects = parsed.filter(~F.coalesce(ok, F.lit(False))).select(
-        "payload_id", F.lit("body is not a JSON array").alias("reason"))
-    elems = (parsed.filter(ok)
-             .select("payload_id", F.posexplode(F.try_variant_get("v", "$", "array<variant>")))
-             .filter(_kind(F.col("col")) == F.lit("OBJECT")))
-    rows = elems.select(
-        "payload_id", F.col("pos").cast("int").alias("pos"),
-        *[lenient_int(_string_field(F.col("col"), k)).alias(k)
-          for k in ("channel_id", "status", "channel_is_delete")],
-        _string_field(F.col("col"), "channel_name").alias("channel_name"))
+    raw, rejects = json_records(feed, "body", ["channel_id", "status", "channel_is_delete",
+                                               "channel_name"], keep=("payload_id",))
+    rows = raw.select("payload_id", "pos",
+                      *[lenient_int(F.col(k)).alias(k)
+                        for k in ("channel_id", "status", "channel_is_delete")],
+                      "channel_name")
     return rows, rejects
 
 

@@ -104,3 +104,22 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
+                    partition_column: str, lower: int, upper: int, partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read an operator table from a database in ``partitions`` parallel range scans.
+
+    The result is projected onto the declared schema of ``name`` (and fails
+    when a column is missing), so downstream jobs see the same types as
+    from Parquet.
+    """
+    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                         upperBound=upper, numPartitions=partitions,
+                         properties=properties or {})
+    declared = SCHEMAS[name]
+    missing = [f.name for f in declared.fields if f.name not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"table {name}: missing columns {missing}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
