@@ -29,39 +29,48 @@ REVENUE_METRICS = ["charge_sum", "charge_num"]
 
 
 def build_channel_month(tables: dict[str, DataFrame], months: Sequence[str],
-                        start_day: int = 1, tz: str = "UTC",
+                        start_day: int | Sequence[int] = 1, tz: str = "UTC",
                         channel_id: int | None = None, limit: int | None = None,
                         metrics: Sequence[str] = tuple(METRICS)) -> DataFrame:
     """The KPI report over already-loaded tables.
 
     ``channel_id`` replaces the active-channel filter; ``limit`` keeps the
     first n covered channels by id.  ``metrics`` may restrict the columns
-    (the revenue slice needs only payments and players).
+    (the revenue slice needs only payments and players).  Several start days
+    are computed in one pass over the facts and add a ``start_day`` column.
     """
     spark = tables["channels"].sparkSession
-    windows = month_windows(list(months), start_day, tz)
+    days = [start_day] if isinstance(start_day, int) else list(start_day)
+    sets = {d: month_windows(list(months), d, tz) for d in days}
     chans = report_channels(tables["channels"], channel_id, limit)
-    spine = chans.crossJoin(months_frame(spark, windows).select("date", "date_time"))
+    grid = months_frame(spark, sets[days[0]]).select("date", "date_time")
+    grid = grid.select(F.explode(F.array(*[F.lit(d) for d in days])).alias("start_day"), "*")
+    spine = chans.crossJoin(grid)
     # Only players of covered channels matter; the channel list is a small
     # dimension, so this semi-join prunes the player side before the fact joins.
     players = attributed_users(tables["game_users"]).join(chans, "channel_id", "left_semi")
     wanted = set(metrics)
     parts = []
     if wanted & {"charge_sum", "charge_num", "new_charge_sum", "new_charge_num"}:
-        parts.append(kpis.channel_revenue(tables["game_payments"], players, windows))
+        parts.append(kpis.channel_revenue(tables["game_payments"], players, sets))
     if "reg_num" in wanted:
-        parts.append(kpis.registrations(players, windows))
+        parts.append(kpis.registrations(players, sets))
     if wanted & {"effective_num", "effective_num130_149"}:
         roles = tables["game_roles"].join(
             chans.withColumnRenamed("channel_id", "user_channel_id"), "user_channel_id",
             "left_semi")
-        parts.append(kpis.effective_users(roles, windows))
+        parts.append(kpis.effective_users(roles, sets))
     if wanted & {"login_count", "new_login_count"}:
-        parts.append(kpis.active_users(tables["play_logins"], players, windows))
+        parts.append(kpis.active_users(tables["play_logins"], players, sets))
     zeros = {m: t for m, t in METRICS.items() if m in wanted}
-    parts = [p.select(*KEY, *[c for c in p.columns if c in zeros]) for p in parts]
-    out = fill_metrics(spine, parts, KEY, zeros)
-    return out.select("channel_id", "date", "date_time", *zeros)
+    keys = ["start_day", *KEY]
+    parts = [p.select(F.col("start_day").cast("int").alias("start_day"), *KEY,
+                      *[c for c in p.columns if c in zeros]) for p in parts]
+    out = fill_metrics(spine, parts, keys, zeros)
+    cols = ["channel_id", "date", "date_time", *zeros]
+    if isinstance(start_day, int):
+        return out.select(*cols)
+    return out.select("start_day", *cols)
 
 
 def channel_month_report(spark: SparkSession, root: str,
@@ -85,27 +94,25 @@ def channel_month_offset_reports(spark: SparkSession, root: str,
                                  months: Sequence[str] = REPORT_MONTHS,
                                  start_days: Sequence[int] = (7, 10),
                                  tz: str = "UTC") -> DataFrame:
-    """The KPI report for windows starting on later days, one block per start day."""
+    """The KPI report for windows starting on later days, one block per start day.
+
+    All start days share one scan of each fact table.
+    """
     t = load(spark, root, "channels", "game_users", "game_payments", "game_roles",
              "play_logins")
-    blocks = [build_channel_month(t, months, d, tz)
-              .select(F.lit(d).cast("int").alias("start_day"), "*") for d in start_days]
-    out = blocks[0]
-    for b in blocks[1:]:
-        out = out.unionByName(b)
-    return out
+    return build_channel_month(t, months, list(start_days), tz)
 
 
 # Reference SQL (DuckDB dialect) over the operator tables registered as views:
 # the standard months 2019-01 to 2020-12 in UTC.  Used to test the Spark plan.
 _MONTHS_CTE = """months AS (
   SELECT strftime(m, '%Y-%m') AS date, CAST(epoch(m) AS BIGINT) AS date_time,
-         CAST(epoch(m) AS BIGINT) AS win_start,
+         CAST(epoch(m + INTERVAL (START_DAY - 1) DAY) AS BIGINT) AS win_start,
          CAST(epoch(m + INTERVAL 1 MONTH) AS BIGINT) - 1 AS win_end
   FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2021-01-01', INTERVAL 1 MONTH) AS t(m))"""
 
 CHANNEL_REVENUE_SQL = f"""
-WITH {_MONTHS_CTE},
+WITH {_MONTHS_CTE.replace("START_DAY", "1")},
 chans AS (SELECT DISTINCT channel_id FROM channels
           WHERE status > 0 AND channel_is_delete = 0 AND channel_id > 0),
 players AS (SELECT user_id, channel_id FROM game_users
@@ -123,7 +130,7 @@ FROM chans c CROSS JOIN months m
 LEFT JOIN rev ON rev.channel_id = c.channel_id AND rev.date = m.date
 """
 
-CHANNEL_MONTH_REPORT_SQL = f"""
+_REPORT_TEMPLATE = f"""
 WITH {_MONTHS_CTE},
 chans AS (SELECT DISTINCT channel_id FROM channels
           WHERE status > 0 AND channel_is_delete = 0 AND channel_id > 0),
@@ -233,3 +240,8 @@ def channel_month_rerun(spark: SparkSession, root: str) -> DataFrame:
     run_channel_month_job(t, target, month_range("2020-01", "2020-12"),
                           channel_id=busiest_channel(t["game_users"]))
     return spark.read.parquet(target).select("channel_id", "date", "date_time", *METRICS)
+CHANNEL_MONTH_REPORT_SQL = _REPORT_TEMPLATE.replace("START_DAY", "1")
+
+CHANNEL_MONTH_OFFSET_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({d} AS INTEGER) AS start_day, * FROM ({_REPORT_TEMPLATE.replace('START_DAY', str(d))})"
+    for d in (7, 10))

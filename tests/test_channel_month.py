@@ -9,3 +9,18 @@ def test_channel_revenue_matches_sql(spark, root):
 def test_channel_month_report_matches_sql(spark, root):
     assert assert_same(cm.channel_month_report(spark, root), cm.CHANNEL_MONTH_REPORT_SQL,
                        root) > 0
+
+
+def test_offset_reports_match_sql(spark, root):
+    assert assert_same(cm.channel_month_offset_reports(spark, root),
+                       cm.CHANNEL_MONTH_OFFSET_REPORTS_SQL, root) > 0
+
+
+def test_offset_report_laws(spark, root):
+    full = {(r["channel_id"], r["date"]): r for r in cm.channel_month_report(spark, root).collect()}
+    metrics = list(cm.METRICS)
+    for r in cm.channel_month_offset_reports(spark, root).collect():
+        base = full[(r["channel_id"], r["date"])]
+        for m in metrics:
+            assert r[m] <= base[m]
+        assert r["new_charge_sum"] <= r["charge_sum"] and r["new_login_count"] <= r["login_count"]
