@@ -141,6 +141,19 @@ def run_channel_risk_job(tables: dict[str, DataFrame], out_root: str,
     return {"summary": summary, "rejects": rejects}
 
 
+def channel_risk_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Written, failed and total risk rows per month of one risk job run.
+
+    The run writes fresh tables; all-zero rows are not written, so they do
+    not appear in the totals.  The overall totals are on the row whose date
+    is NULL.
+    """
+    from chanscope.session import scratch_path
+
+    t = load(spark, root, "channels", "game_users", "play_logins", "game_roles")
+    return run_channel_risk_job(t, scratch_path(spark, "risk-run"))["summary"]
+
+
 def channel_risk_rerun_late_logins(spark: SparkSession, root: str) -> DataFrame:
     """Risk table after a run before late logins landed and a run after them.
 

@@ -57,6 +57,14 @@ def run_user_device_job(tables: dict[str, DataFrame], target: str,
                         ["channel_id", "user_id", "date"])
 
 
+def user_device_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Written, failed and total rows per month of one per-user profile run."""
+    from chanscope.session import scratch_path
+
+    t = load(spark, root, "game_users", "play_logins")
+    return run_user_device_job(t, scratch_path(spark, "user-device-run"))
+
+
 def user_identifiers(spark: SparkSession, root: str, months: Sequence[str] = REPORT_MONTHS,
                      tz: str = "UTC") -> DataFrame:
     """Every player and month with the sorted device and IP lists (repeats kept)."""
