@@ -61,21 +61,24 @@ def overlap_with_previous(counts: DataFrame) -> DataFrame:
     """Per (user_id, date): values of the longer of this and last month's lists
     that occur in the other, with the longer list's repeats, ascending.
 
-    Only player-months where both lists are non-empty appear.  Computed from
-    counts with joins on (user, month, value), never by scanning one list for
-    each element of the other.
+    Only player-months where both lists are non-empty appear.  This month's
+    and last month's counts meet in one aggregation keyed by (user, month,
+    value); a second, per player-month, picks the longer side.  No list is
+    scanned once per element of the other.
     """
-    cur = counts.select("user_id", "date", "value", F.col("n").alias("nb"))
+    zero = F.lit(0).cast("bigint")
+    cur = counts.select("user_id", "date", "value", F.col("n").alias("nb"), zero.alias("na"))
     prev = counts.select("user_id", next_month(F.col("date")).alias("date"), "value",
-                         F.col("n").alias("na"))
-    tb = cur.groupBy("user_id", "date").agg(F.sum("nb").alias("len_b"))
-    ta = prev.groupBy("user_id", "date").agg(F.sum("na").alias("len_a"))
-    pairs = tb.join(ta, ["user_id", "date"])
-    common = cur.join(prev, ["user_id", "date", "value"]).join(pairs, ["user_id", "date"])
-    kept = common.select("user_id", "date", "value",
-                         F.when(F.col("len_a") > F.col("len_b"), F.col("na"))
-                         .otherwise(F.col("nb")).alias("n"))
-    lists = kept.groupBy("user_id", "date").agg(expand_counts().alias("overlap"))
-    return pairs.select("user_id", "date").join(lists, ["user_id", "date"], "left").select(
-        "user_id", "date",
-        F.coalesce(F.col("overlap"), F.array().cast("array<string>")).alias("overlap"))
+                         zero.alias("nb"), F.col("n").alias("na"))
+    both = cur.unionByName(prev).groupBy("user_id", "date", "value").agg(
+        F.sum("nb").alias("nb"), F.sum("na").alias("na"))
+    shared = F.when((F.col("nb") > 0) & (F.col("na") > 0),
+                    F.struct("value", "nb", "na"))
+    per = both.groupBy("user_id", "date").agg(
+        F.sum("nb").alias("len_b"), F.sum("na").alias("len_a"),
+        F.array_sort(F.collect_list(shared)).alias("entries"))
+    per = per.filter((F.col("len_a") > 0) & (F.col("len_b") > 0))
+    longer_a = F.col("len_a") > F.col("len_b")
+    overlap = F.flatten(F.transform("entries", lambda e: F.array_repeat(
+        e["value"], F.when(longer_a, e["na"]).otherwise(e["nb"]).cast("int"))))
+    return per.select("user_id", "date", overlap.alias("overlap"))
