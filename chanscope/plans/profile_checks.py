@@ -228,6 +228,7 @@ def _matrix(spark, root, pairs):
 
 
 def length_and_bound_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Length, size, value and time bounds (len, min, max, eq, ne, lt, lte, gt, gte) per profile field."""
     pairs = [("nickname", r) for r in ("len=6", "min=3", "max=20", "gt=5", "gte=6", "lt=21",
                                        "lte=20", "eq=kazen", "ne=")]
     pairs += [("age", r) for r in ("eq=0", "ne=0", "gt=17", "gte=18", "lt=130", "lte=130",
@@ -239,18 +240,21 @@ def length_and_bound_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_field_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Comparisons with a sibling field (eqfield to ltefield) for three field pairs."""
     pairs = [(a, f"{r}={b}") for a, b in (("level", "max_level"), ("updated_at", "created_at"),
                                           ("first_name", "last_name")) for r in _CROSS]
     return _matrix(spark, root, pairs)
 
 
 def root_path_field_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Comparisons with a value reached by a path from the record root (eqcsfield to ltecsfield)."""
     pairs = [(a, f"{r}={b}") for a, b in (("first_name", "contacts[0].city"),
                                           ("nickname", "guild.name")) for r in _ROOTED]
     return _matrix(spark, root, pairs)
 
 
 def substring_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Substring and character membership rules on nickname and homepage."""
     pairs = [("nickname", r) for r in ("contains=ka", "containsany=!_", "containsrune=é",
                                        "excludes=admin", "excludesall=<>", "excludesrune= ")]
     pairs += [("homepage", "contains=://"), ("homepage", "excludes= ")]
@@ -258,6 +262,7 @@ def substring_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def character_class_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-string character classes on four text fields."""
     rules = ("alpha", "alphanum", "numeric", "number", "hexadecimal", "ascii", "printascii",
              "multibyte")
     return _matrix(spark, root, [(f, r) for f in ("nickname", "national_id", "guide_isbn",
@@ -265,46 +270,56 @@ def character_class_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def colour_format_rules(spark: SparkSession, root: str) -> DataFrame:
+    """hexcolor, rgb, rgba, hsl, hsla and the iscolor alias on colour."""
     return _matrix(spark, root, [("colour", r) for r in ("hexcolor", "rgb", "rgba", "hsl",
                                                          "hsla", "iscolor")])
 
 
 def email_rule(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail format on email: dotted or quoted local part, Unicode allowed, final dot allowed."""
     return _matrix(spark, root, [("email", "email")])
 
 
 def url_uri_rules(spark: SparkSession, root: str) -> DataFrame:
+    """URI (absolute URI or absolute path) and URL (with a scheme) on homepage, fragment removed."""
     return _matrix(spark, root, [("homepage", "uri"), ("homepage", "url")])
 
 
 def base64_datauri_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Padded standard base64, and base64 data URIs, on avatar."""
     return _matrix(spark, root, [("avatar", "base64"), ("avatar", "datauri")])
 
 
 def uuid_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-case UUIDs of any version, version 3, 4 and 5 on device_uuid."""
     return _matrix(spark, root, [("device_uuid", r) for r in ("uuid", "uuid3", "uuid4",
                                                               "uuid5")])
 
 
 def isbn_rules(spark: SparkSession, root: str) -> DataFrame:
+    """ISBN-10, ISBN-13 and either form on guide_isbn, with check digits."""
     return _matrix(spark, root, [("guide_isbn", r) for r in ("isbn10", "isbn13", "isbn")])
 
 
 def ssn_lat_long_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Identity number, latitude and longitude text rules."""
     return _matrix(spark, root, [("national_id", "ssn"), ("latitude", "latitude"),
                                  ("longitude", "longitude")])
 
 
 def ip_cidr_rules(spark: SparkSession, root: str) -> DataFrame:
+    """IPv4, IPv6 and IP on last_ip; CIDR v4, v6 and either on subnet."""
     return _matrix(spark, root, [("last_ip", r) for r in ("ipv4", "ipv6", "ip")]
                    + [("subnet", r) for r in ("cidrv4", "cidrv6", "cidr")])
 
 
 def mac_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Hardware addresses of 6, 8 or 20 octets in one consistent style on device_mac."""
     return _matrix(spark, root, [("device_mac", "mac")])
 
 
 def socket_address_rules(spark: SparkSession, root: str) -> DataFrame:
+    """TCP/UDP/IP/unix address forms by syntax only, on server_addr and last_ip."""
     pairs = [("server_addr", r) for r in ("tcp4_addr", "tcp6_addr", "tcp_addr", "udp4_addr",
                                           "udp6_addr", "udp_addr")]
     pairs += [("last_ip", r) for r in ("ip4_addr", "ip6_addr", "ip_addr")]
