@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.functions.scalars import unicode_trim
-from chanscope.plans.common import load
 from chanscope.quality.rules import BUILTIN, Context
 from chanscope.quality.validator import (Field, Validator, resolve_path, split_valid,
                                          violation_rows)

@@ -156,7 +156,6 @@ def test_empty_targets_refused(spark, root):
 
 
 def test_approx_active_users_within_bound(spark, root):
-    import duckdb  # noqa: F401
     from tests.oracle import duck
     exact = dict(((c, d), n) for c, d, n in duck(root).execute("""
         SELECT u.channel_id, strftime(to_timestamp(l.login_time) AT TIME ZONE 'UTC', '%Y-%m'),
