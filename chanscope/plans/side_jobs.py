@@ -152,9 +152,11 @@ def _login_events(spark, root):
 def rate_limit_logins(spark: SparkSession, root: str, cap: int = 5,
                       interval: int = 60) -> DataFrame:
     """Admit the first five logins of each IP in every minute."""
-    ev = _login_events(spark, root).filter(F.col("ip").isNotNull()
-                                           & F.col("login_time").isNotNull())
-    out = rate_limit(ev, ["ip"], "login_time", "login_id", cap, interval, RATE_ORIGIN)
+    ev = (read_table(spark, root, "play_logins")
+          .filter(F.col("ip").isNotNull() & F.col("login_time").isNotNull())
+          .select("login_id", "ip", "login_time"))
+    out = rate_limit(ev, ["ip"], "login_time", "login_id", cap, interval, RATE_ORIGIN,
+                     drop_copies=True)
     return out.select("login_id", "ip", "slot", "admitted")
 
 

@@ -44,4 +44,8 @@ def root(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def odd_root(data_dir) -> str:
-    return os.path.join(data_dir, "odd")
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the sample tables")
+    return path
