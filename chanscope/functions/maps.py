@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,11 @@ def same_map(a: Column, b: Column) -> Column:
     """Map equality, independent of entry order."""
     return F.coalesce(F.array_sort(F.map_entries(a)) == F.array_sort(F.map_entries(b)),
                       F.lit(False))
+
+
+def json_map_roundtrip(df: DataFrame, col: str, out: str = "settings_json") -> DataFrame:
+    """Serialise a list of (key, value) structs as a sorted-key JSON object and
+    check that it parses back to the same map (``roundtrip_ok``)."""
+    m = entries_to_map(F.col(col))
+    back = F.from_json(F.to_json(m), "map<string,string>")
+    return df.withColumn(out, F.to_json(m)).withColumn("roundtrip_ok", same_map(back, m))

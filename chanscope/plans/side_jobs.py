@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.functions.maps import entries_to_map, map_to_json, same_map
+from chanscope.functions.maps import json_map_roundtrip
 from chanscope.operators import assets
 from chanscope.operators.filters import list_accounts as _list_accounts
 from chanscope.operators.joins import account_addresses as _account_addresses
@@ -93,13 +93,9 @@ def account_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_settings_json(spark: SparkSession, root: str) -> DataFrame:
     """Each profile's settings as a sorted-key JSON object, checked by parsing it back."""
-    p = read_table(spark, root, "player_profiles")
-    m = entries_to_map(F.col("settings"))
-    out = p.select("profile_id", m.alias("m")).select(
-        "profile_id", map_to_json(F.col("m")).alias("settings_json"), "m")
-    back = F.from_json(F.col("settings_json"), "map<string,string>")
-    return out.select("profile_id", "settings_json",
-                      same_map(back, F.col("m")).alias("roundtrip_ok"))
+    p = read_table(spark, root, "player_profiles").select("profile_id", "settings")
+    return json_map_roundtrip(p, "settings").select("profile_id", "settings_json",
+                                                     "roundtrip_ok")
 
 
 def extract_image_links(spark: SparkSession, root: str, as_of: int = ASSET_AS_OF) -> DataFrame:

@@ -374,12 +374,29 @@ def first_failure(df: DataFrame, col: str, rules: str, validator: Validator | No
     return F.try_element_at(v, F.lit(1))["tag"]
 
 
-def violation_rows(df: DataFrame, id_cols: list[str], col: str = "violations") -> DataFrame:
-    """One row per violation: ids, path, field (last name segment), tag, param, value."""
+def violation_rows(df: DataFrame, id_cols: list[str], col: str = "violations",
+                   names: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per violation: ids, path, field (last name segment), tag, param, value.
+
+    ``names`` maps field names to display names; with it, ``display_field``
+    and ``display_path`` (every path segment renamed) are added.
+    """
     exploded = df.select(*id_cols, F.inline(F.col(col)))
     field_name = F.regexp_extract(F.col("path"), r"([^.\[\]]+)(?:\[\d+\])*\z", 1)
-    return exploded.select(*id_cols, "path", field_name.alias("field"), "tag", "actual_tag",
-                           "param", "value")
+    out = exploded.select(*id_cols, "path", field_name.alias("field"), "tag", "actual_tag",
+                          "param", "value")
+    if names:
+        lookup = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
+
+        def shown(name: Column) -> Column:
+            return F.coalesce(F.try_element_at(lookup, name), name)
+
+        segments = F.split(F.col("path"), r"\.")
+        renamed = F.transform(segments, lambda s: F.concat(
+            shown(F.regexp_extract(s, r"\A([^\[]*)", 1)), F.regexp_extract(s, r"(\[.*)\z", 1)))
+        out = out.withColumn("display_field", shown(F.col("field"))) \
+            .withColumn("display_path", F.array_join(renamed, "."))
+    return out
 
 
 def split_valid(df: DataFrame, col: str = "violations") -> tuple[DataFrame, DataFrame]:

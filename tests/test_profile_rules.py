@@ -120,3 +120,13 @@ def test_feature_queries(spark, root):
         assert r["tag"] == "nick" and r["actual_tag"] in ("required", "min", "max", "alphanum")
     for r in pc.colour_any_of(spark, root).collect():
         assert r["tag"] in (None, "hexcolor|rgb|rgba|hsl|hsla", "max")
+
+
+def test_display_names(spark, root):
+    from chanscope.quality.validator import violation_rows
+    v = pc.profile_violations_frame(spark.read.parquet(f"{root}/player_profiles.parquet"))
+    rows = violation_rows(v, ["profile_id"], names={"contacts": "Contacts", "city": "City"}) \
+        .filter("path like 'contacts%city'").collect()
+    assert rows and all(r["display_path"].startswith("Contacts[") and
+                        r["display_path"].endswith("].City") and r["display_field"] == "City"
+                        for r in rows)

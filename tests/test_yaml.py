@@ -89,3 +89,13 @@ def test_config_corpus_runs(spark, root):
     assert typed.select("doc_id").distinct().count() <= n_docs
     assert configs.config_entries(spark, root).count() > 0
     assert isinstance(configs.audit_config_keys(spark, root).schema, T.StructType)
+
+
+def test_rename_ignore_and_adapters(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(1, "id: 7\nlabel: x\nnoise: 1\nbudget: 250\n")],
+                               "doc_id long, body string")
+    row = yaml_ingest.ingest_yaml(
+        df, CHANNEL_CONFIG, rename={"id": "channel_id", "label": "name"}, ignore=("noise",),
+        adapters={"budget": lambda c: c / F.lit(100.0)}).collect()[0]
+    assert (row["channel_id"], row["name"], row["budget"], row["extra"]) == (7, "x", 2.5, {})
