@@ -85,15 +85,31 @@ MAC_RE = _anchored("|".join(
 
 PORT_RE = r"[0-9]{1,5}"
 
-# E-mail: a dotted local part of atext (ASCII or any non-ASCII character) or a
-# quoted local part, '@', then dot-separated labels; a final dot is allowed.
-_ATEXT = r"[a-zA-Z0-9!#$%&'*+/=?^_`{|}~\-\x{80}-\x{10FFFF}]"
-_QTEXT = r"(?:[\x20\x21\x23-\x5B\x5D-\x7E\x{80}-\x{10FFFF}]|\\[\x20-\x7E])"
-_LABEL = r"[a-zA-Z0-9\x{80}-\x{10FFFF}](?:[a-zA-Z0-9\-\x{80}-\x{10FFFF}]*" \
-         r"[a-zA-Z0-9\x{80}-\x{10FFFF}])?"
-EMAIL_RE = _anchored(rf"(?:{_ATEXT}+(?:\.{_ATEXT}+)*|\"{_QTEXT}*\")@{_LABEL}"
-                     rf"(?:\.{_LABEL})*\.?")
-
-# URI: a scheme and a non-blank rest, or an absolute path; no blanks at all.
-URI_SCHEME_RE = r"\A[a-zA-Z][a-zA-Z0-9+.\-]*:[^\s]*\z"
-URI_PATH_RE = r"\A/[^\s]*\z"
+# E-mail: a local part that is a dot-separated run of atext (ASCII letters, digits,
+# the specials !#$%&'*+-/=?^_`{|}~, or "wide" characters) or a quoted string, then '@',
+# one or more dot-terminated labels and a last label that starts and ends with a letter
+# or wide character; one final dot is allowed.  Wide characters are the code points
+# U+00A0-U+D7FF, U+F900-U+FDCF and U+FDF0-U+FFEF.
+_WIDE = r"\x{00A0}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFEF}"
+_ATEXT = r"[a-zA-Z0-9!#$%&'*+\-/=?^_`{|}~" + _WIDE + "]"
+_QTEXT = r"[\x01-\x08\x0b\x0c\x0e-\x1f\x7f\x21\x23-\x5b\x5d-\x7e" + _WIDE + "]"
+_QPAIR = r"\\[\x01-\x09\x0b\x0c\x0d-\x7f" + _WIDE + "]"
+_FWS = r"(?:(?:[ \t]*\r\n)?[ \t]+)"
+_EDGE = "[a-zA-Z0-9" + _WIDE + "]"
+_MID = r"[a-zA-Z0-9\-._~" + _WIDE + "]"
+_TOP_EDGE = "[a-zA-Z" + _WIDE + "]"
+_LABEL = f"(?:{_EDGE}{_MID}*{_EDGE}|{_EDGE})"
+_TOP = f"(?:{_TOP_EDGE}{_MID}*{_TOP_EDGE}|{_TOP_EDGE})"
+EMAIL_RE = _anchored(
+    f"(?:{_ATEXT}+(?:\\.{_ATEXT}+)*|\"(?:{_FWS}?(?:{_QTEXT}|{_QPAIR}))*{_FWS}?\")"
+    f"@(?:{_LABEL}\\.)+{_TOP}\\.?")
+
+# Request URIs: a scheme (a letter, then letters, digits, '+', '-' or '.', then ':'),
+# an authority of optional user info, a bracketed IPv6 literal or a host of
+# unreserved, sub-delimiter, '%' or non-ASCII characters, and an optional numeric port.
+URI_SCHEME_RE = r"\A[a-zA-Z][a-zA-Z0-9+.\-]*:"
+AUTHORITY_RE = (r"\A(?:[A-Za-z0-9\-._~!$&'()*+,;=:%\x{80}-\x{10FFFF}]*@)?"
+                r"(?:\[[0-9A-Fa-f:.]+\]|[A-Za-z0-9\-._~!$&'()*+,;=%\x{80}-\x{10FFFF}]*)"
+                r"(?::[0-9]*)?\z")
+CONTROL_RE = r"[\x00-\x1F\x7F]"
+BAD_ESCAPE_RE = r"%(?![0-9A-Fa-f]{2})"

@@ -293,17 +293,42 @@ def unix_addr(_: str | None = None) -> RuleFn:
     return lambda c, t, ctx: c.isNotNull()
 
 
+def _request_uri(c: Column) -> tuple[Column, Column]:
+    """(is a request URI, has a scheme) for text with its fragment already removed.
+
+    A request URI is an absolute path, or a scheme followed by an opaque
+    part or by ``//`` and an authority whose host holds no blanks or other
+    disallowed characters and whose port is numeric.  Control characters
+    fail, and so do malformed ``%`` escapes in the path.  Blanks inside a
+    path or query are accepted.
+    """
+    scheme = c.rlike(P.URI_SCHEME_RE)
+    rest = F.regexp_extract(c, r"\A[a-zA-Z][a-zA-Z0-9+.\-]*:((?s:.*))\z", 1)
+    has_authority = scheme & rest.startswith("//")
+    authority = F.regexp_extract(rest, r"\A//([^/?]*)", 1)
+    after_authority = F.regexp_extract(rest, r"\A//[^/?]*((?s:.*))\z", 1)
+    path = F.when(has_authority, F.substring_index(after_authority, "?", 1)) \
+        .when(scheme, F.lit("")) \
+        .otherwise(F.substring_index(c, "?", 1))
+    good_escapes = ~path.rlike(P.BAD_ESCAPE_RE)
+    ok = (~c.rlike(P.CONTROL_RE)) & good_escapes & (
+        (~scheme & c.startswith("/"))
+        | (scheme & ~rest.startswith("//"))
+        | (has_authority & authority.rlike(P.AUTHORITY_RE)))
+    return ok & (c != F.lit("")), scheme
+
+
 def uri(_: str | None = None) -> RuleFn:
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
-        s = F.substring_index(c, "#", 1)
-        return s.rlike(P.URI_SCHEME_RE) | s.rlike(P.URI_PATH_RE)
+        ok, _ = _request_uri(F.substring_index(c, "#", 1))
+        return ok
     return fn
 
 
 def url(_: str | None = None) -> RuleFn:
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
-        s = F.substring_index(c, "#", 1)
-        return s.rlike(P.URI_SCHEME_RE) & s.rlike(r"\A[a-zA-Z][a-zA-Z0-9+.\-]*:.+\z")
+        ok, scheme = _request_uri(F.substring_index(c, "#", 1))
+        return ok & scheme
     return fn
 
 

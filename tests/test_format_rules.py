@@ -156,3 +156,36 @@ def test_colour_examples(spark):
         for rule in ("hexcolor", "rgb", "rgba", "hsl", "hsla"):
             assert got[(pid, rule)] == (passing.get(pid) == rule), (pid, rule)
         assert got[(pid, "iscolor")] == (pid in passing)
+
+
+def _verdicts(spark, field, rules, values):
+    df = spark.createDataFrame(list(enumerate(values)), f"profile_id long, {field} string")
+    out = {}
+    for r in pc.rule_matrix(df, [(field, x) for x in rules]).collect():
+        out.setdefault(values[r["profile_id"]], {})[r["rule"]] = r["passed"]
+    return out
+
+
+def test_email_examples(spark):
+    good = ["a@example.test", "A.B+c@sub.example.test", "x@example.test.", "名@例子.测试",
+            '"a b"@example.test', "a@b-c.test"]
+    bad = ["a@example", "a@@example.test", "a@example.1", "a.@example.test", "@example.test",
+           "a@-b.test", "a b@example.test", "", "a@example..test"]
+    got = _verdicts(spark, "email", ["email"], good + bad)
+    assert all(got[v]["email"] for v in good), [v for v in good if not got[v]["email"]]
+    assert not any(got[v]["email"] for v in bad), [v for v in bad if got[v]["email"]]
+
+
+def test_uri_and_url_examples(spark):
+    cases = {
+        "https://host.test/a b": (True, True), "/abs/path": (True, False),
+        "mailto:x@example.test": (True, True), "irc://#chan@net.test": (True, True),
+        "http://h.test/p#frag ment": (True, True), "./rel": (False, False), "": (False, False),
+        "http://bad host.test/": (False, False), "http://h.test:80x/": (False, False),
+        "http://h.test/%zz": (False, False), "http://h.test/a\tb": (False, False),
+        "1http://h.test": (False, False), "#only-fragment": (False, False),
+        "http://[::1]:8080/x": (True, True),
+    }
+    got = _verdicts(spark, "homepage", ["uri", "url"], list(cases))
+    for v, (u, l) in cases.items():
+        assert (got[v]["uri"], got[v]["url"]) == (u, l), v
