@@ -232,6 +232,7 @@ def channel_month_rerun(spark: SparkSession, root: str) -> DataFrame:
     """
     from chanscope.functions.periods import month_range
     from chanscope.session import scratch_path
+    from chanscope.sources import sinks
 
     t = load(spark, root, "channels", "game_users", "game_payments", "game_roles",
              "play_logins")
@@ -239,7 +240,10 @@ def channel_month_rerun(spark: SparkSession, root: str) -> DataFrame:
     run_channel_month_job(t, target, month_range("2019-01", "2020-06"))
     run_channel_month_job(t, target, month_range("2020-01", "2020-12"),
                           channel_id=busiest_channel(t["game_users"]))
-    return spark.read.parquet(target).select("channel_id", "date", "date_time", *METRICS)
+    schema = "channel_id bigint, date string, date_time bigint, " + ", ".join(
+        f"{m} {t}" for m, t in METRICS.items())
+    return sinks.read_or_empty(spark, target, schema).select(
+        "channel_id", "date", "date_time", *METRICS)
 CHANNEL_MONTH_REPORT_SQL = _REPORT_TEMPLATE.replace("START_DAY", "1")
 
 CHANNEL_MONTH_OFFSET_REPORTS_SQL = "\nUNION ALL\n".join(

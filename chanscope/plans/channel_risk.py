@@ -170,7 +170,9 @@ def channel_risk_rerun_late_logins(spark: SparkSession, root: str) -> DataFrame:
         F.col("ingest_time") < F.timestamp_seconds(F.lit(1593561600)))
     run_channel_risk_job(early, out_root)
     run_channel_risk_job(t, out_root)
-    return spark.read.parquet(f"{out_root}/channel_risk").select(
+    schema = "channel_id bigint, date string, date_time bigint, " + ", ".join(
+        f"{c} bigint" for c in COUNTS)
+    return sinks.read_or_empty(spark, f"{out_root}/channel_risk", schema).select(
         "channel_id", "date", "date_time", *COUNTS)
 
 
