@@ -25,9 +25,15 @@ def identifier_counts(logins: DataFrame, players: DataFrame, col: str,
     return counts.join(players.select("user_id"), "user_id", "left_semi")
 
 
-def expand_counts(value: str = "value", n: str = "n") -> Column:
-    """Aggregate (value, n) rows into one ascending list holding each value n times."""
-    pairs = F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col(n).alias("n"))))
+def expand_counts(value: str = "value", n: str = "n", where: Column | None = None) -> Column:
+    """Aggregate (value, n) rows into one ascending list holding each value n times.
+
+    ``where`` keeps only some rows of the group (others are skipped).
+    """
+    pair = F.struct(F.col(value).alias("v"), F.col(n).alias("n"))
+    if where is not None:
+        pair = F.when(where, pair)
+    pairs = F.array_sort(F.collect_list(pair))
     return F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
 
 

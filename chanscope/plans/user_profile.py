@@ -67,18 +67,23 @@ def user_device_run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def user_identifiers(spark: SparkSession, root: str, months: Sequence[str] = REPORT_MONTHS,
                      tz: str = "UTC") -> DataFrame:
-    """Every player and month with the sorted device and IP lists (repeats kept)."""
+    """Every player and month with the sorted device and IP lists (repeats kept).
+
+    Device and IP counts meet in one aggregation per player and month, so
+    the player-by-month grid needs a single join.
+    """
     t = load(spark, root, "game_users", "play_logins")
     windows = month_windows(list(months), 1, tz)
     p = attributed_users(t["game_users"]).select("user_id")
-    devices = ident.identifier_lists(
-        ident.identifier_counts(t["play_logins"], p, "unique_flag", windows), "devices")
-    ips = ident.identifier_lists(ident.identifier_counts(t["play_logins"], p, "ip", windows),
-                                 "ips")
+    kinds = [ident.identifier_counts(t["play_logins"], p, col, windows)
+             .withColumn("kind", F.lit(col)) for col in ("unique_flag", "ip")]
+    counts = kinds[0].unionByName(kinds[1])
+    lists = counts.groupBy("user_id", "date").agg(
+        ident.expand_counts(where=F.col("kind") == "unique_flag").alias("devices"),
+        ident.expand_counts(where=F.col("kind") == "ip").alias("ips"))
     grid = p.crossJoin(months_frame(spark, windows).select("date"))
     empty = F.array().cast("array<string>")
-    return (grid.join(devices, ["user_id", "date"], "left")
-                .join(ips, ["user_id", "date"], "left")
+    return (grid.join(lists, ["user_id", "date"], "left")
                 .select("user_id", "date", F.coalesce("devices", empty).alias("devices"),
                         F.coalesce("ips", empty).alias("ips")))
 
