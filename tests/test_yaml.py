@@ -59,9 +59,11 @@ def test_typed_rows(docs):
     r5 = rows[(5, 0)]
     assert r5["channel_id"] == 4 and r5["extra"] == {"mystery": "yes"}
     assert rows[(5, 1)]["channel_id"] == 5
-    assert (6, 0) in rows and (7, 0) not in rows
-    r8 = rows[(8, 0)]
-    assert r8["channel_id"] is None and len(r8["errors"]) >= 1
+    assert rows[(6, 0)]["rejected"]
+    r7 = rows[(7, 0)]
+    assert not r7["rejected"] and r7["errors"] == [] and r7["channel_id"] is None
+    # an invalid !!binary aborts the whole document
+    assert rows[(8, 0)]["rejected"]
 
 
 def test_entries_expand_merges_and_flag_cycles(docs):
