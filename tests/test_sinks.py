@@ -62,6 +62,20 @@ def test_upsert_summary_counts_rejected_keys(spark):
     assert summary["2020-01"] == (1, 1, 2) and summary[None] == (2, 1, 3)
 
 
+def test_risk_rerun_is_run_two_over_run_one(spark, root):
+    final = cr.channel_risk_rerun_late_logins(spark, root)
+    t = load(spark, root, "channels", "game_users", "play_logins", "game_roles")
+    early = dict(t)
+    early["play_logins"] = t["play_logins"].filter(
+        F.col("ingest_time") < F.timestamp_seconds(F.lit(1593561600)))
+    run1 = cr.build_channel_risk(early, cr.REPORT_MONTHS)
+    run2 = cr.build_channel_risk(t, cr.REPORT_MONTHS)
+    want = run1.join(run2.select("channel_id", "date"), ["channel_id", "date"], "left_anti") \
+        .unionByName(run2)
+    assert _rows(final) == _rows(want.select(*final.columns))
+    assert run1.exceptAll(run2).count() > 0  # the late logins change some keys
+
+
 def test_risk_rerun_laws(spark, small_root):
     final = cr.channel_risk_rerun_late_logins(spark, small_root)
     run2 = cr.channel_risk_report(spark, small_root)
