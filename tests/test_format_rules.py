@@ -101,7 +101,45 @@ def tcp6(s):
     return bool(m) and ipv6(m.group(1)) and port(m.group(2))
 
 
+B64 = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+
+
+def base64_ok(s):
+    if not s or len(s) % 4:
+        return False
+    body, tail = s[:-4], s[-4:]
+    if any(ch not in B64 for ch in body):
+        return False
+    pad = len(tail) - len(tail.rstrip("="))
+    return pad <= 2 and all(ch in B64 for ch in tail[:4 - pad])
+
+
+def datauri_ok(s):
+    if "," not in s:
+        return False
+    head, tail = s.split(",", 1)
+    m = re.fullmatch(r"data:(.+)/(.+);base64", head, re.S)
+    return bool(m) and "\n" not in head[5:head.index("/", 5)] and base64_ok(tail)
+
+
+def coordinate(s, top):
+    m = re.fullmatch(r"[-+]?(\d+)(?:\.(\d+))?", s)
+    if not m:
+        return False
+    whole, frac = m.group(1), m.group(2)
+    if whole == str(top):
+        return frac is None or set(frac) == {"0"}
+    return (whole == "0" or not whole.startswith("0")) and int(whole) < top
+
+
 EXPECT = {
+    ("avatar", "base64"): base64_ok, ("avatar", "datauri"): datauri_ok,
+    ("latitude", "latitude"): lambda s: coordinate(s, 90),
+    ("longitude", "longitude"): lambda s: coordinate(s, 180),
+    ("device_uuid", "uuid3"): lambda s: bool(re.fullmatch(
+        r"[0-9a-f]{8}-[0-9a-f]{4}-3[0-9a-f]{3}-[0-9a-f]{4}-[0-9a-f]{12}", s)),
+    ("device_uuid", "uuid5"): lambda s: bool(re.fullmatch(
+        r"[0-9a-f]{8}-[0-9a-f]{4}-5[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", s)),
     ("last_ip", "ipv4"): ipv4, ("last_ip", "ipv6"): ipv6,
     ("last_ip", "ip"): lambda s: ipv4(s) or ipv6(s),
     ("subnet", "cidrv4"): lambda s: cidr(s, "4"), ("subnet", "cidrv6"): lambda s: cidr(s, "6"),
@@ -119,7 +157,7 @@ EXPECT = {
 }
 
 QUERIES = [pc.ip_cidr_rules, pc.isbn_rules, pc.mac_rule, pc.socket_address_rules,
-           pc.uuid_rules, pc.ssn_lat_long_rules]
+           pc.uuid_rules, pc.ssn_lat_long_rules, pc.base64_datauri_rules]
 
 
 @pytest.mark.parametrize("which", ["root", "odd_root"])
