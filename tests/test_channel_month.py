@@ -6,6 +6,13 @@ def test_channel_revenue_matches_sql(spark, root):
     assert assert_same(cm.channel_revenue(spark, root), cm.CHANNEL_REVENUE_SQL, root) > 0
 
 
+def test_reports_match_sql_on_odd_rows(spark, odd_root):
+    assert_same(cm.channel_revenue(spark, odd_root), cm.CHANNEL_REVENUE_SQL, odd_root)
+    assert_same(cm.channel_month_report(spark, odd_root), cm.CHANNEL_MONTH_REPORT_SQL, odd_root)
+    assert_same(cm.channel_month_offset_reports(spark, odd_root),
+                cm.CHANNEL_MONTH_OFFSET_REPORTS_SQL, odd_root)
+
+
 def test_channel_month_report_matches_sql(spark, root):
     assert assert_same(cm.channel_month_report(spark, root), cm.CHANNEL_MONTH_REPORT_SQL,
                        root) > 0
