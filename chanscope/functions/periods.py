@@ -85,6 +85,31 @@ def months_frame(spark: SparkSession, windows: list[MonthWindow]) -> DataFrame:
         "date string, date_time bigint, win_start bigint, win_end bigint")
 
 
+def date_time_of(date: Column, windows: list[MonthWindow]) -> Column:
+    """The month-start epoch of a ``date`` label, from the requested months (a literal map)."""
+    pairs = [x for w in windows for x in (F.lit(w.date), F.lit(w.date_time).cast("bigint"))]
+    return F.try_element_at(F.create_map(*pairs), date)
+
+
+def with_months(df: DataFrame, windows: list[MonthWindow],
+                start_days: list[int] | None = None) -> DataFrame:
+    """Each row once per requested month (and start day): adds date and date_time.
+
+    The month list is a parameter, so the grid is an ``inline`` over a
+    literal array; no join is involved.
+    """
+    days = start_days or [None]
+    items = []
+    for d in days:
+        for w in windows:
+            fields = [F.lit(w.date).alias("date"), F.lit(w.date_time).cast("bigint")
+                      .alias("date_time")]
+            if d is not None:
+                fields.insert(0, F.lit(d).cast("int").alias("start_day"))
+            items.append(F.struct(*fields))
+    return df.select("*", F.inline(F.array(*items)))
+
+
 def _local_ntz(epoch: Column, tz: str) -> Column:
     ntz = F.timestamp_add("SECOND", epoch, F.expr(_EPOCH_NTZ))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), ntz)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.functions.periods import month_windows, months_frame
+from chanscope.functions.periods import month_windows, with_months
 from chanscope.operators import kpis
 from chanscope.operators.filters import attributed_users, report_channels
 from chanscope.operators.joins import fill_metrics
@@ -39,13 +39,10 @@ def build_channel_month(tables: dict[str, DataFrame], months: Sequence[str],
     (the revenue slice needs only payments and players).  Several start days
     are computed in one pass over the facts and add a ``start_day`` column.
     """
-    spark = tables["channels"].sparkSession
     days = [start_day] if isinstance(start_day, int) else list(start_day)
     sets = {d: month_windows(list(months), d, tz) for d in days}
     chans = report_channels(tables["channels"], channel_id, limit)
-    grid = months_frame(spark, sets[days[0]]).select("date", "date_time")
-    grid = grid.select(F.explode(F.array(*[F.lit(d) for d in days])).alias("start_day"), "*")
-    spine = chans.crossJoin(grid)
+    spine = with_months(chans, sets[days[0]], days)
     # Only players of covered channels matter; the channel list is a small
     # dimension, so this semi-join prunes the player side before the fact joins.
     players = attributed_users(tables["game_users"]).join(chans, "channel_id", "left_semi")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.functions.periods import month_windows, months_frame
+from chanscope.functions.periods import date_time_of, month_windows, with_months
 from chanscope.operators import risk
 from chanscope.operators.filters import attributed_users, drop_all_zero, report_channels
 from chanscope.operators.joins import channels_without_users as _without_users
@@ -39,7 +39,6 @@ def _covered(tables, channel_id=None, limit=None):
 def build_channel_risk(tables: dict[str, DataFrame], months: Sequence[str], tz: str = "UTC",
                        channel_id: int | None = None, limit: int | None = None) -> DataFrame:
     windows = month_windows(list(months), 1, tz)
-    spark = tables["channels"].sparkSession
     chans, players = _covered(tables, channel_id, limit)
     logins = tables["play_logins"]
     devices = (risk.shared_devices(logins, players, windows, DEVICE_MIN_USERS)
@@ -49,7 +48,7 @@ def build_channel_risk(tables: dict[str, DataFrame], months: Sequence[str], tz:
     ones = risk.one_login_users(logins, players, windows)
     one_count = ones.groupBy(*KEY).agg(F.count(F.lit(1)).alias("one_login_user_count"))
     one_eff = risk.one_login_effective(ones, tables["game_roles"], windows)
-    spine = chans.crossJoin(months_frame(spark, windows).select("date", "date_time"))
+    spine = with_months(chans, windows)
     out = fill_metrics(spine, [devices, ips, one_count, one_eff], KEY,
                        {c: "bigint" for c in COUNTS})
     return drop_all_zero(out, COUNTS).select("channel_id", "date", "date_time", *COUNTS)
@@ -68,9 +67,9 @@ def _members(spark, root, col, min_users, months=REPORT_MONTHS, tz="UTC"):
     windows = month_windows(list(months), 1, tz)
     _, players = _covered(t, None, None)
     m = risk.shared_members(t["play_logins"], players, col, windows, min_users)
-    dt = months_frame(spark, windows).select("date", "date_time")
-    return m.join(dt, "date").select("channel_id", "date", "date_time", "user_id", "username",
-                                     col)
+    return m.select("channel_id", "date",
+                    date_time_of(F.col("date"), windows).alias("date_time"),
+                    "user_id", "username", col)
 
 
 def shared_device_users(spark: SparkSession, root: str) -> DataFrame:
@@ -124,17 +123,16 @@ def run_channel_risk_job(tables: dict[str, DataFrame], out_root: str,
     older non-zero row survives); member tables are insert-only.  Returns
     the run summary and the rejected channels.
     """
-    spark = tables["channels"].sparkSession
     windows = month_windows(list(months), 1, tz)
     report = build_channel_risk(tables, months, tz, channel_id, limit)
     summary = sinks.upsert(report, f"{out_root}/channel_risk", KEY)
     _, players = _covered(tables, channel_id, limit)
-    dt = months_frame(spark, windows).select("date", "date_time")
-    for col, n, name, in (("unique_flag", DEVICE_MIN_USERS, "shared_device_users"),
+    for col, n, name in (("unique_flag", DEVICE_MIN_USERS, "shared_device_users"),
                           ("ip", IP_MIN_USERS, "shared_ip_users")):
         members = risk.shared_members(tables["play_logins"], players, col, windows, n)
-        members = members.join(dt, "date").select("channel_id", "date", "date_time",
-                                                  "user_id", "username", col)
+        members = members.select("channel_id", "date",
+                                 date_time_of(F.col("date"), windows).alias("date_time"),
+                                 "user_id", "username", col)
         sinks.insert_missing(members, f"{out_root}/{name}", ["channel_id", "user_id", col, "date"])
     rejects = _without_users(report_channels(tables["channels"], channel_id, limit),
                              tables["game_users"])

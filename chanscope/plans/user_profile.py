@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chanscope.functions.periods import month_windows, months_frame
+from chanscope.functions.periods import date_time_of, month_windows, with_months
 from chanscope.functions.scalars import format_duration
 from chanscope.operators import identifiers as ident
 from chanscope.operators import risk
@@ -26,13 +26,13 @@ DAY = 86400
 
 def build_user_device(tables: dict[str, DataFrame], months: Sequence[str], tz: str = "UTC",
                       as_of: int = REPORT_AS_OF) -> DataFrame:
-    spark = tables["game_users"].sparkSession
+    """Device-tagged and top-device login counts per player and month."""
     windows = month_windows(list(months), 1, tz)
     counts = risk.device_login_counts(tables["play_logins"], windows)
     p = attributed_users(tables["game_users"]).select("user_id", "channel_id")
-    dt = months_frame(spark, windows).select("date", "date_time")
-    return counts.join(p, "user_id").join(dt, "date").select(
-        "channel_id", "date", "date_time", "user_id", "same_unique_flag_count",
+    return counts.join(p, "user_id").select(
+        "channel_id", "date", date_time_of(F.col("date"), windows).alias("date_time"),
+        "user_id", "same_unique_flag_count",
         "unique_flag_count", F.lit(as_of).cast("bigint").alias("update_time"))
 
 
@@ -81,7 +81,7 @@ def user_identifiers(spark: SparkSession, root: str, months: Sequence[str] = REP
     lists = counts.groupBy("user_id", "date").agg(
         ident.expand_counts(where=F.col("kind") == "unique_flag").alias("devices"),
         ident.expand_counts(where=F.col("kind") == "ip").alias("ips"))
-    grid = p.crossJoin(months_frame(spark, windows).select("date"))
+    grid = with_months(p, windows).drop("date_time")
     empty = F.array().cast("array<string>")
     return (grid.join(lists, ["user_id", "date"], "left")
                 .select("user_id", "date", F.coalesce("devices", empty).alias("devices"),

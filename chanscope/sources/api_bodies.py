@@ -87,10 +87,11 @@ def register_accounts(payloads: DataFrame, accounts: DataFrame) -> tuple[DataFra
     accepted = reg.filter(ok).select(
         "payload_id", "received_at",
         F.coalesce(_string_field(F.col("v"), "username"), F.lit("")).alias("username"))
-    base = accounts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base"))
+    # The current greatest id is one value, read once; new ids follow it.
+    base = accounts.agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0]
     ranked = ordered_index(accepted, ["received_at", "payload_id"], "rank")
-    out = ranked.crossJoin(base).select(
-        (F.col("base") + 1 + F.col("rank")).cast("bigint").alias("id"), "payload_id",
+    out = ranked.select(
+        (F.lit(base) + 1 + F.col("rank")).cast("bigint").alias("id"), "payload_id",
         "username", F.lit(1).cast("int").alias("status"),
         epoch_seconds(F.col("received_at")).alias("create_time"))
     return out, rejects
