@@ -22,6 +22,7 @@ def entries_to_map(entries: Column) -> Column:
 
 
 def map_to_json(m: Column) -> Column:
+    """A map as a JSON object, keys in the map's own (sorted) order."""
     return F.to_json(m)
 
 

@@ -24,6 +24,7 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 @dataclass(frozen=True)
 class MonthWindow:
+    """One report month: its label, month-start epoch and inclusive window bounds."""
     date: str        # 'yyyy-MM'
     date_time: int   # epoch second of the month's first local midnight
     start: int       # first epoch second of the window
@@ -31,6 +32,7 @@ class MonthWindow:
 
 
 def parse_month(text: str) -> tuple[int, int]:
+    """Year and month of a ``yyyy-MM`` label; raises on anything else."""
     m = _MONTH.match(text or "")
     if not m or not 1 <= int(m.group(2)) <= 12:
         raise ValueError(f"bad month {text!r}; expected yyyy-MM")

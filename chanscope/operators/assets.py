@@ -45,6 +45,7 @@ Fetcher = Callable[[str], bytes]
 
 
 def http_fetcher(timeout: float = 5.0) -> Fetcher:
+    """A fetcher that downloads over HTTP(S); statuses of 400 and above are failures."""
     def fetch(url: str) -> bytes:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             if getattr(resp, "status", 200) >= 400:

@@ -43,10 +43,12 @@ def shared_identifiers(logins: DataFrame, players: DataFrame, col: str,
 
 
 def shared_devices(logins, players, windows, min_users: int = 5) -> DataFrame:
+    """Devices used by at least ``min_users`` players of one channel in a month."""
     return shared_identifiers(logins, players, "unique_flag", windows, min_users)
 
 
 def shared_ips(logins, players, windows, min_users: int = 10) -> DataFrame:
+    """IPs used by at least ``min_users`` players of one channel in a month."""
     return shared_identifiers(logins, players, "ip", windows, min_users)
 
 

@@ -38,6 +38,7 @@ def _covered(tables, channel_id=None, limit=None):
 
 def build_channel_risk(tables: dict[str, DataFrame], months: Sequence[str], tz: str = "UTC",
                        channel_id: int | None = None, limit: int | None = None) -> DataFrame:
+    """The four risk counts per covered channel and month, all-zero rows omitted."""
     windows = month_windows(list(months), 1, tz)
     chans, players = _covered(tables, channel_id, limit)
     logins = tables["play_logins"]

@@ -20,4 +20,5 @@ def load(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
 
 
 def players(spark: SparkSession, root: str) -> DataFrame:
+    """Player rows with both a user id and an acquisition channel."""
     return attributed_users(read_table(spark, root, "game_users"))

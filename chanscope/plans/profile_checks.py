@@ -43,6 +43,7 @@ def _path_tag(v: Column) -> Column:
 
 
 def profile_violations_frame(profiles: DataFrame, ruleset=None, **kw) -> DataFrame:
+    """Profiles with their violations under ``ruleset`` (default: the standard rule set)."""
     return Validator().validate(profiles, ruleset or PROFILE_RULES, RULE_AS_OF, **kw)
 
 

@@ -29,18 +29,22 @@ class Context:
 
 
 def is_string(t: T.DataType) -> bool:
+    """Whether a type is text."""
     return isinstance(t, (T.StringType, T.VarcharType, T.CharType))
 
 
 def is_collection(t: T.DataType) -> bool:
+    """Whether a type is a list or a map."""
     return isinstance(t, (T.ArrayType, T.MapType))
 
 
 def is_time(t: T.DataType) -> bool:
+    """Whether a type is a timestamp or a date."""
     return isinstance(t, (T.TimestampType, T.TimestampNTZType, T.DateType))
 
 
 def measure(c: Column, t: T.DataType) -> Column:
+    """Characters of a string, size of a collection, or the number itself."""
     if is_string(t):
         return F.length(c)
     if is_collection(t):
@@ -97,6 +101,7 @@ def _eq(negate: bool) -> Callable[[str | None], RuleFn]:
 
 
 def required(_: str | None = None) -> RuleFn:
+    """Present and not a zero value ('', 0, false); an empty collection passes."""
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
         if is_collection(t) or isinstance(t, T.StructType):
             return c.isNotNull()
@@ -153,14 +158,17 @@ def _contains(kind: str, negate: bool) -> Callable[[str | None], RuleFn]:
 
 
 def multibyte(_: str | None = None) -> RuleFn:
+    """Holds a code point above 127, or is empty."""
     return lambda c, t, ctx: (c == F.lit("")) | c.rlike(P.NON_ASCII_RE)
 
 
 def base64(_: str | None = None) -> RuleFn:
+    """Non-empty, padded, standard-alphabet base64."""
     return lambda c, t, ctx: c.rlike(P.BASE64_RE)
 
 
 def datauri(_: str | None = None) -> RuleFn:
+    """``data:<type>/<subtype>;base64,`` followed by valid base64."""
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
         head = F.substring_index(c, ",", 1)
         tail = F.regexp_extract(c, r"\A[^,]*,((?s:.*))\z", 1)
@@ -179,6 +187,7 @@ def _digit(s: Column, i: Column) -> Column:
 
 
 def isbn10(_: str | None = None) -> RuleFn:
+    """ISBN-10 after removing up to three hyphens and three blanks, with its check digit."""
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
         s = _strip_first(_strip_first(c, "-", 3), " ", 3)
         total = F.aggregate(F.sequence(F.lit(1), F.lit(10)), F.lit(0),
@@ -188,6 +197,7 @@ def isbn10(_: str | None = None) -> RuleFn:
 
 
 def isbn13(_: str | None = None) -> RuleFn:
+    """ISBN-13 (978/979) after removing up to four hyphens and four blanks, with its check digit."""
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
         s = _strip_first(_strip_first(c, "-", 4), " ", 4)
         ok = s.rlike(P.ISBN13_RE)
@@ -200,16 +210,19 @@ def isbn13(_: str | None = None) -> RuleFn:
 
 
 def isbn(_: str | None = None) -> RuleFn:
+    """Either ISBN form."""
     a, b = isbn10(), isbn13()
     return lambda c, t, ctx: F.coalesce(a(c, t, ctx), F.lit(False)) | \
         F.coalesce(b(c, t, ctx), F.lit(False))
 
 
 def ssn(_: str | None = None) -> RuleFn:
+    """Eleven characters: 3-2-4 digits split by hyphens or blanks."""
     return lambda c, t, ctx: (F.length(c) == 11) & c.rlike(P.SSN_RE)
 
 
 def ipv6_text(c: Column) -> Column:
+    """Whether text is an IPv6 address (eight groups, one '::', optional dotted tail)."""
     return c.rlike(P.IPV6_TEXT_RE)
 
 
@@ -232,10 +245,12 @@ def ipv4_mapped(c: Column) -> Column:
 
 
 def is_ipv4(c: Column) -> Column:
+    """A dotted quad, or IPv6 text of an IPv4-mapped address."""
     return c.rlike(P.IPV4_QUAD_RE) | (ipv6_text(c) & F.coalesce(ipv4_mapped(c), F.lit(False)))
 
 
 def is_ipv6(c: Column) -> Column:
+    """IPv6 text that is not an IPv4-mapped address."""
     return ipv6_text(c) & ~F.coalesce(ipv4_mapped(c), F.lit(False))
 
 
@@ -290,6 +305,7 @@ def _socket(kind: str) -> Callable[[str | None], RuleFn]:
 
 
 def unix_addr(_: str | None = None) -> RuleFn:
+    """Any non-NULL text, even empty."""
     return lambda c, t, ctx: c.isNotNull()
 
 
@@ -319,6 +335,7 @@ def _request_uri(c: Column) -> tuple[Column, Column]:
 
 
 def uri(_: str | None = None) -> RuleFn:
+    """A request URI (absolute URI or absolute path) once the fragment is removed."""
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
         ok, _ = _request_uri(F.substring_index(c, "#", 1))
         return ok
@@ -326,6 +343,7 @@ def uri(_: str | None = None) -> RuleFn:
 
 
 def url(_: str | None = None) -> RuleFn:
+    """A request URI with a scheme, once the fragment is removed."""
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
         ok, scheme = _request_uri(F.substring_index(c, "#", 1))
         return ok & scheme

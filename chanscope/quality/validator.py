@@ -50,6 +50,7 @@ class Field:
 
 @dataclass
 class Step:
+    """One parsed element of a rule string: a rule, a marker, an any-of group or an alias."""
     kind: str                       # rule, any, alias, omitempty, omitnil, exists, ...
     name: str = ""
     param: str | None = None

@@ -62,6 +62,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of a table's Parquet data under a root folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
