@@ -57,6 +57,31 @@ def run_user_device_job(tables: dict[str, DataFrame], target: str,
                         ["channel_id", "user_id", "date"])
 
 
+def user_device_resumed(spark: SparkSession, root: str) -> DataFrame:
+    """The per-user profile table after a run stopped at the middle player id and resumed.
+
+    The first run covers players up to the median id, the second resumes
+    after it; the final table equals one full run.
+    """
+    from chanscope.session import scratch_path
+    from chanscope.sources import sinks
+
+    t = load(spark, root, "game_users", "play_logins")
+    cut = (attributed_users(t["game_users"]).agg(
+        F.percentile_approx("user_id", 0.5).alias("m")).collect()[0]["m"])
+    target = scratch_path(spark, "user-device-resume")
+    if cut is not None:
+        first = dict(t)
+        first["game_users"] = t["game_users"].filter(F.col("user_id") <= F.lit(cut))
+        run_user_device_job(first, target)
+    run_user_device_job(t, target, after_user_id=cut)
+    cols = ["channel_id", "date", "date_time", "user_id", "same_unique_flag_count",
+            "unique_flag_count", "update_time"]
+    schema = ("channel_id bigint, date string, date_time bigint, user_id bigint, "
+              "same_unique_flag_count bigint, unique_flag_count bigint, update_time bigint")
+    return sinks.read_or_empty(spark, target, schema).select(*cols)
+
+
 def user_device_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Written, failed and total rows per month of one per-user profile run."""
     from chanscope.session import scratch_path

@@ -107,3 +107,8 @@ def test_user_device_resume(spark, small_root):
     full = up.build_user_device(t, up.REPORT_MONTHS)
     cols = full.columns
     assert _rows(spark.read.parquet(target), cols) == _rows(full, cols)
+
+
+def test_resumed_registered_run_equals_full_report(spark, root):
+    got = up.user_device_resumed(spark, root)
+    assert _rows(got) == _rows(up.user_device_report(spark, root).select(*got.columns))
