@@ -153,6 +153,32 @@ def channel_risk_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return run_channel_risk_job(t, scratch_path(spark, "risk-run"))["summary"]
 
 
+def risk_members_after_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Member tables after the run before late logins landed and the run after.
+
+    Both runs insert only unseen keys, so the tables hold the union of both
+    runs' members; ``identifier`` is the device or IP and ``kind`` says which.
+    """
+    from chanscope.session import scratch_path
+    from chanscope.sources import sinks
+
+    t = load(spark, root, "channels", "game_users", "play_logins", "game_roles")
+    out_root = scratch_path(spark, "risk-members-rerun")
+    early = dict(t)
+    # 1593561600 is 2020-07-01 00:00:00 UTC.
+    early["play_logins"] = t["play_logins"].filter(
+        F.col("ingest_time") < F.timestamp_seconds(F.lit(1593561600)))
+    run_channel_risk_job(early, out_root)
+    run_channel_risk_job(t, out_root)
+    base = "channel_id bigint, date string, date_time bigint, user_id bigint, username string"
+    parts = [sinks.read_or_empty(spark, f"{out_root}/{name}", f"{base}, {col} string")
+             .select("channel_id", "date", "date_time", "user_id", "username",
+                     F.col(col).alias("identifier"), F.lit(kind).alias("kind"))
+             for name, col, kind in (("shared_device_users", "unique_flag", "device"),
+                                     ("shared_ip_users", "ip", "ip"))]
+    return parts[0].unionByName(parts[1])
+
+
 def channel_risk_rerun_late_logins(spark: SparkSession, root: str) -> DataFrame:
     """Risk table after a run before late logins landed and a run after them.
 

@@ -112,3 +112,11 @@ def test_user_device_resume(spark, small_root):
 def test_resumed_registered_run_equals_full_report(spark, root):
     got = up.user_device_resumed(spark, root)
     assert _rows(got) == _rows(up.user_device_report(spark, root).select(*got.columns))
+
+
+def test_member_tables_after_rerun_hold_both_runs(spark, root):
+    got = cr.risk_members_after_rerun(spark, root)
+    ips = _rows(got.filter("kind = 'ip'").drop("kind"))
+    now = _rows(cr.shared_ip_users(spark, root))
+    assert set(now) <= set(ips)
+    assert len(ips) == len(set(ips))
