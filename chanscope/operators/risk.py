@@ -34,12 +34,23 @@ def identifier_users(logins: DataFrame, players: DataFrame, col: str,
     return pairs.join(players.select("user_id", "channel_id", "username"), "user_id")
 
 
+def flagged_from(iu: DataFrame, col: str, min_users: int) -> DataFrame:
+    """Identifiers with at least ``min_users`` players, from (channel, month, id, player) rows."""
+    return (iu.groupBy("channel_id", "date", col).agg(F.count(F.lit(1)).alias("user_count"))
+              .filter(F.col("user_count") >= min_users))
+
+
+def members_from(iu: DataFrame, col: str, min_users: int) -> DataFrame:
+    """One row per player of each flagged identifier (semi-join, no arrays)."""
+    flagged = flagged_from(iu, col, min_users).drop("user_count")
+    return iu.join(flagged, ["channel_id", "date", col], "left_semi").select(
+        "channel_id", "date", "user_id", "username", col)
+
+
 def shared_identifiers(logins: DataFrame, players: DataFrame, col: str,
                        windows: list[MonthWindow], min_users: int) -> DataFrame:
     """Identifiers used by at least ``min_users`` distinct players of one channel."""
-    iu = identifier_users(logins, players, col, windows)
-    return (iu.groupBy("channel_id", "date", col).agg(F.count(F.lit(1)).alias("user_count"))
-              .filter(F.col("user_count") >= min_users))
+    return flagged_from(identifier_users(logins, players, col, windows), col, min_users)
 
 
 def shared_devices(logins, players, windows, min_users: int = 5) -> DataFrame:
@@ -55,11 +66,7 @@ def shared_ips(logins, players, windows, min_users: int = 10) -> DataFrame:
 def shared_members(logins: DataFrame, players: DataFrame, col: str,
                    windows: list[MonthWindow], min_users: int) -> DataFrame:
     """One row per player of each flagged identifier (semi-join, no arrays)."""
-    iu = identifier_users(logins, players, col, windows)
-    flagged = (iu.groupBy("channel_id", "date", col).agg(F.count(F.lit(1)).alias("n"))
-                 .filter(F.col("n") >= min_users).drop("n"))
-    return iu.join(flagged, ["channel_id", "date", col], "left_semi").select(
-        "channel_id", "date", "user_id", "username", col)
+    return members_from(identifier_users(logins, players, col, windows), col, min_users)
 
 
 def device_login_counts(logins: DataFrame, windows: list[MonthWindow]) -> DataFrame:

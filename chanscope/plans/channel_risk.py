@@ -37,14 +37,21 @@ def _covered(tables, channel_id=None, limit=None):
 
 
 def build_channel_risk(tables: dict[str, DataFrame], months: Sequence[str], tz: str = "UTC",
-                       channel_id: int | None = None, limit: int | None = None) -> DataFrame:
-    """The four risk counts per covered channel and month, all-zero rows omitted."""
+                       channel_id: int | None = None, limit: int | None = None,
+                       pairs: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The four risk counts per covered channel and month, all-zero rows omitted.
+
+    ``pairs`` may hold precomputed (channel, month, identifier, player) rows
+    for ``unique_flag`` and ``ip``, shared with the member tables of a run.
+    """
     windows = month_windows(list(months), 1, tz)
     chans, players = _covered(tables, channel_id, limit)
     logins = tables["play_logins"]
-    devices = (risk.shared_devices(logins, players, windows, DEVICE_MIN_USERS)
+    pairs = pairs or {c: risk.identifier_users(logins, players, c, windows)
+                      for c in ("unique_flag", "ip")}
+    devices = (risk.flagged_from(pairs["unique_flag"], "unique_flag", DEVICE_MIN_USERS)
                .groupBy(*KEY).agg(F.count(F.lit(1)).alias("same_unique_flag_user_count")))
-    ips = (risk.shared_ips(logins, players, windows, IP_MIN_USERS)
+    ips = (risk.flagged_from(pairs["ip"], "ip", IP_MIN_USERS)
            .groupBy(*KEY).agg(F.count(F.lit(1)).alias("same_ip_user_count")))
     ones = risk.one_login_users(logins, players, windows)
     one_count = ones.groupBy(*KEY).agg(F.count(F.lit(1)).alias("one_login_user_count"))
