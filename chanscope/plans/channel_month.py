@@ -184,7 +184,7 @@ def run_channel_month_job(tables: dict[str, DataFrame], target: str, months: Seq
     from chanscope.sources import sinks
 
     report = build_channel_month(tables, months, start_day, tz, channel_id, limit)
-    return sinks.upsert(report, target, KEY)
+    return sinks.upsert(report, target, KEY, update_cols=list(METRICS))
 
 
 def channel_month_run_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -133,7 +133,7 @@ def run_channel_risk_job(tables: dict[str, DataFrame], out_root: str,
     """
     windows = month_windows(list(months), 1, tz)
     report = build_channel_risk(tables, months, tz, channel_id, limit)
-    summary = sinks.upsert(report, f"{out_root}/channel_risk", KEY)
+    summary = sinks.upsert(report, f"{out_root}/channel_risk", KEY, update_cols=COUNTS)
     _, players = _covered(tables, channel_id, limit)
     for col, n, name in (("unique_flag", DEVICE_MIN_USERS, "shared_device_users"),
                           ("ip", IP_MIN_USERS, "shared_ip_users")):

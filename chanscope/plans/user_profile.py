@@ -54,7 +54,9 @@ def run_user_device_job(tables: dict[str, DataFrame], target: str,
     if after_user_id is not None:
         t["game_users"] = t["game_users"].filter(F.col("user_id") > F.lit(after_user_id))
     return sinks.upsert(build_user_device(t, months, tz, as_of), target,
-                        ["channel_id", "user_id", "date"])
+                        ["channel_id", "user_id", "date"],
+                        update_cols=["same_unique_flag_count", "unique_flag_count",
+                                     "update_time"])
 
 
 def user_device_resumed(spark: SparkSession, root: str) -> DataFrame:

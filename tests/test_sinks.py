@@ -120,3 +120,15 @@ def test_member_tables_after_rerun_hold_both_runs(spark, root):
     now = _rows(cr.shared_ip_users(spark, root))
     assert set(now) <= set(ips)
     assert len(ips) == len(set(ips))
+
+
+def test_upsert_updates_only_listed_columns(spark):
+    target = scratch_path(spark, "partial-upsert")
+    first = spark.createDataFrame([(1, "2020-01", 5, "a"), (2, "2020-01", 6, "b")],
+                                  "user_id long, date string, n long, note string")
+    sinks.upsert(first, target, ["user_id", "date"])
+    second = spark.createDataFrame([(1, "2020-01", 7, "z"), (3, "2020-01", 8, "c")],
+                                   "user_id long, date string, n long, note string")
+    sinks.upsert(second, target, ["user_id", "date"], update_cols=["n"])
+    got = _rows(spark.read.parquet(target).select("user_id", "date", "n", "note"))
+    assert got == [(1, "2020-01", 7, "a"), (2, "2020-01", 6, "b"), (3, "2020-01", 8, "c")]
