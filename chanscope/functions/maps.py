@@ -21,11 +21,6 @@ def entries_to_map(entries: Column) -> Column:
     return F.map_from_entries(F.coalesce(pairs, empty))
 
 
-def map_to_json(m: Column) -> Column:
-    """A map as a JSON object, keys in the map's own (sorted) order."""
-    return F.to_json(m)
-
-
 def same_map(a: Column, b: Column) -> Column:
     """Map equality, independent of entry order."""
     return F.coalesce(F.array_sort(F.map_entries(a)) == F.array_sort(F.map_entries(b)),

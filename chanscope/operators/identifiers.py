@@ -37,11 +37,6 @@ def expand_counts(value: str = "value", n: str = "n", where: Column | None = Non
     return F.flatten(F.transform(pairs, lambda p: F.array_repeat(p["v"], p["n"].cast("int"))))
 
 
-def identifier_lists(counts: DataFrame, name: str) -> DataFrame:
-    """One sorted list with repeats per (user_id, date)."""
-    return counts.groupBy("user_id", "date").agg(expand_counts().alias(name))
-
-
 def identifier_overlap(a: Column, b: Column) -> Column:
     """Elements of the longer list (``b`` on a tie) that occur in the other.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chanscope.functions.periods import MonthWindow, span_filter, window_label
 from chanscope.functions.scalars import cents_to_amount
 from chanscope.operators.filters import settled_payments
+from chanscope.operators.joins import attribute_to_channel
 
 
 WindowSets = dict[int, list[MonthWindow]]
@@ -80,8 +81,7 @@ def payer_months(payments: DataFrame, sets: WindowSets) -> DataFrame:
 
 def channel_revenue(payments: DataFrame, players: DataFrame, sets: WindowSets) -> DataFrame:
     """charge_sum / charge_num and their new-player versions per channel and month."""
-    pm = payer_months(payments, sets).join(
-        players.select("user_id", "channel_id", "reg_time"), "user_id")
+    pm = attribute_to_channel(payer_months(payments, sets), players)
     new = is_new(sets)
     return pm.groupBy("start_day", "channel_id", "date").agg(
         cents_to_amount(F.coalesce(F.sum("cents"), F.lit(0))).alias("charge_sum"),
@@ -128,8 +128,7 @@ def active_user_months(logins: DataFrame, sets: WindowSets) -> DataFrame:
 
 def active_users(logins: DataFrame, players: DataFrame, sets: WindowSets) -> DataFrame:
     """login_count and new_login_count: distinct players logging in, per channel."""
-    am = active_user_months(logins, sets).join(
-        players.select("user_id", "channel_id", "reg_time"), "user_id")
+    am = attribute_to_channel(active_user_months(logins, sets), players)
     return am.groupBy("start_day", "channel_id", "date").agg(
         F.count(F.lit(1)).alias("login_count"),
         F.count_if(is_new(sets)).alias("new_login_count"))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from chanscope.functions.scalars import unicode_trim
 from chanscope.quality.rules import BUILTIN, Context
-from chanscope.quality.validator import (Field, Validator, resolve_path, split_valid,
-                                         violation_rows)
+from chanscope.quality.validator import (Field, Validator, first_failure, resolve_path,
+                                         split_valid, violation_rows)
 from chanscope.sources.tables import read_table
 
 # The clock that time-bound rules compare with: 2021-01-01 00:00:00 UTC.
@@ -85,9 +85,8 @@ def violation_summary(spark: SparkSession, root: str) -> DataFrame:
 def validate_level_column(spark: SparkSession, root: str) -> DataFrame:
     """First failing rule of level, alone and against max_level."""
     df = _profiles(spark, root)
-    v = Validator().violations_column(df, {"level": "required,gte=1,ltefield=max_level"},
-                                      RULE_AS_OF)
-    return df.select("profile_id", F.try_element_at(v, F.lit(1))["tag"].alias("tag"))
+    tag = first_failure(df, "level", "required,gte=1,ltefield=max_level", as_of=RULE_AS_OF)
+    return df.select("profile_id", tag.alias("tag"))
 
 
 def validate_only_paths(spark: SparkSession, root: str,
@@ -118,8 +117,8 @@ def contact_dive_rules(spark: SparkSession, root: str) -> DataFrame:
 def colour_any_of(spark: SparkSession, root: str) -> DataFrame:
     """Any-of colour formats, then a length bound; a failed group is final."""
     df = _profiles(spark, root)
-    v = Validator().violations_column(df, {"colour": "hexcolor|rgb|rgba|hsl|hsla,max=24"})
-    return df.select("profile_id", F.try_element_at(v, F.lit(1))["tag"].alias("tag"))
+    tag = first_failure(df, "colour", "hexcolor|rgb|rgba|hsl|hsla,max=24")
+    return df.select("profile_id", tag.alias("tag"))
 
 
 def optional_and_presence_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -30,12 +30,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{workspace(spark)}/chanscope/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write under the shared work folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{workspace(spark)}/chanscope/rdd")
-
-
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 
