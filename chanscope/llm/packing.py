@@ -14,10 +14,11 @@ shuffled.  Windows of one tier form step groups of equal token counts.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
-from itertools import chain
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -32,7 +33,7 @@ from chanscope.session import ship_by_value
 
 TIERS = (512, 1024, 2048, 4096)
 #: UTF-8 bytes of text that one task packs at a time.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 #: Byte-level tokenizers write the bytes that have no visible Latin-1 character as U+0100 onwards.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 _SPACES = bytes.maketrans(b"\t\n\r", b"   ")
@@ -43,31 +44,34 @@ Piece = tuple[int, int, int, int, int]  # document, start, length, sequence, off
 def _encode_words(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of every word, flat, and each word's number of ids.
 
-    Words of letters, with or without full stops and commas behind them, go
-    straight to the tokenizer's model, in its byte alphabet; all others take
-    the tokenizer's whole way.
+    Words of letters, with or without punctuation behind them, go straight to
+    the tokenizer's model, in its byte alphabet; all others take the
+    tokenizer's whole way.
     """
-    model, known = tokenizer.model, {"": []}
+    model, known = tokenizer.model, {"": b""}
 
-    def whole(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def whole(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    each: list[list[int]] = []
+    each: list[bytes] = []
     for word in words:
-        stem = word.rstrip(".,")
+        stem = word.rstrip(punctuation)
         low = stem.lower()
-        if low.isalpha() and "\u03a3" not in stem and (stem.isascii() or is_normalized("NFC", stem)):
-            tail = word[len(stem):]
-            if low not in known:
+        if low.isalpha() and (stem.isascii() or "\u03a3" not in stem and is_normalized("NFC", stem)):
+            ids = known.get(low)
+            if ids is None:
                 coded = low if low.isascii() else low.encode().decode("latin-1").translate(BYTE_LETTERS)
-                known[low] = [t.id for t in model.tokenize(coded)]
-            if tail not in known:
-                known[tail] = whole(tail)
-            each.append(known[low] + known[tail] if tail else known[low])
+                ids = known[low] = array("I", [t.id for t in model.tokenize(coded)]).tobytes()
+            if stem != word:
+                tail = word[len(stem):]
+                if tail not in known:
+                    known[tail] = whole(tail)
+                ids += known[tail]
+            each.append(ids)
         else:
-            each.append(whole(word) if word else [])
-    sizes = np.fromiter(map(len, each), np.int64, len(each))
-    return np.fromiter(chain.from_iterable(each), np.uint32, int(sizes.sum())), sizes
+            each.append(whole(word) if word else b"")
+    sizes = np.fromiter(map(len, each), np.int32, len(each)) // 4
+    return np.frombuffer(b"".join(each), np.uint32), sizes
 
 
 def tokenize(texts: list[str], tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,15 +81,15 @@ def tokenize(texts: list[str], tokenizer: Tokenizer, end_id: int) -> tuple[np.nd
     runs of letters, such as ``word_bpe_49k.json``: each distinct word is
     encoded once.
     """
-    raw = [t.encode().translate(_SPACES) for t in texts]
-    words = pc.split_pattern(pa.array(raw, pa.binary()).cast(pa.large_string()), " ")
+    raw = pa.array([t.encode().translate(_SPACES) for t in texts], pa.large_binary())
+    words = pc.split_pattern(raw.cast(pa.large_string()), " ")
     coded = words.flatten().dictionary_encode()
     ids, sizes = _encode_words(coded.dictionary.to_pylist(), tokenizer)
-    begin = np.cumsum(sizes) - sizes
+    begin = np.cumsum(sizes, dtype=np.int32) - sizes
     word = coded.indices.to_numpy()
     per_word = sizes[word]
-    stops = np.cumsum(per_word)
-    at = np.arange(stops[-1] if len(stops) else 0) + np.repeat(begin[word] - stops + per_word, per_word)
+    stops = np.cumsum(per_word, dtype=np.int32)
+    at = np.arange(stops[-1] if len(stops) else 0, dtype=np.int32) + np.repeat(begin[word] - stops + per_word, per_word)
     bounds = np.concatenate(([0], stops))[words.offsets.to_numpy() - words.offsets[0].as_py()]
     return np.insert(ids[at], bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
 
@@ -175,6 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
                    pa.array(ids, pa.binary()), base + packed + sequence, offset,
                    np.array(lengths, np.int64)[sequence], base + np.array(groups, np.int64)[sequence]]
             packed += len(lengths)
+            pa.default_memory_pool().release_unused()
             return pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=[
                 id_col, "start", "length", "doc_tokens", "ids", "sequence_id", "offset",
                 "sequence_length", "step_group"])
