@@ -29,7 +29,7 @@ SAMPLE_DOCS = 100
 BLOCK = 256
 UNKNOWN = "und"
 _NEW = np.int32(1 << 30)
-_CHUNK = 2_000_000
+_CHUNK = 500_000
 
 
 @dataclass

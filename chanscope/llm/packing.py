@@ -33,7 +33,7 @@ from chanscope.session import ship_by_value
 
 TIERS = (512, 1024, 2048, 4096)
 #: UTF-8 bytes of text that one task packs at a time.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 #: Byte-level tokenizers write the bytes that have no visible Latin-1 character as U+0100 onwards.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 _SPACES = bytes.maketrans(b"\t\n\r", b"   ")
@@ -173,8 +173,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
                 groups.append((in_tier.get(n, 0) // step_tokens << 13) + n)
                 in_tier[n] = in_tier.get(n, 0) + n
             doc, start, length, sequence, offset = (np.array(x, np.int64) for x in zip(*pieces))
-            view = memoryview(flat.tobytes())
-            ids = [view[4 * (begin[d] + s):4 * (begin[d] + s + n)] for d, s, n, _, _ in pieces]
+            raw = flat.tobytes()
+            ids = [raw[4 * (begin[d] + s):4 * (begin[d] + s + n)] for d, s, n, _, _ in pieces]
             out = [pa.concat_arrays(names).take(pa.array(doc)), start, length, sizes[doc],
                    pa.array(ids, pa.binary()), base + packed + sequence, offset,
                    np.array(lengths, np.int64)[sequence], base + np.array(groups, np.int64)[sequence]]
