@@ -24,9 +24,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     models = language.learn(docs)
     if not models:
         return docs
-    judged = docs.withColumn("_judged", language.predict_language("text", models))
-    known = judged.where((F.col("_judged.lang") != language.UNKNOWN) & (F.col("_judged.phrase_length") >= 2))
-    return known.withColumn("lang", F.col("_judged.lang")).select(docs.columns)
+    # A generated column is computed once, before the filter; a plain one would be computed for each use.
+    judged = docs.select("*", F.inline(F.array(language.predict_language("text", models))).alias(
+        "_lang", "_score", "_phrase_length"))
+    known = judged.where((F.col("_lang") != language.UNKNOWN) & (F.col("_phrase_length") >= 2))
+    return known.withColumn("lang", F.col("_lang")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
