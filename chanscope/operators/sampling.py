@@ -15,16 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chanscope.staging import stage
+
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
 def ordered_index(df: DataFrame, order: Sequence[str], name: str = "idx",
                   partitions: int | None = None) -> DataFrame:
-    """Add a dense 0-based index following ``order`` (ties must not occur)."""
+    """Add a dense 0-based index following ``order`` (ties must not occur).
+
+    The ordered partitions are written once: range boundaries come from a
+    sample, and a second computation could cut the rows elsewhere.
+    """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ranged = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", _PART_SHIFT))
+    tagged, _ = stage(tagged.withColumn("_part", F.shiftright("_mid", _PART_SHIFT)), "ordered")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
                                         F.min("_mid").alias("_first"))
     offsets = sizes.select("_part", "_first", (F.sum("_n").over(

@@ -85,24 +85,17 @@ MAC_RE = _anchored("|".join(
 
 PORT_RE = r"[0-9]{1,5}"
 
-# E-mail: a local part that is a dot-separated run of atext (ASCII letters, digits,
-# the specials !#$%&'*+-/=?^_`{|}~, or "wide" characters) or a quoted string, then '@',
-# one or more dot-terminated labels and a last label that starts and ends with a letter
-# or wide character; one final dot is allowed.  Wide characters are the code points
-# U+00A0-U+D7FF, U+F900-U+FDCF and U+FDF0-U+FFEF.
-_WIDE = r"\x{00A0}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFEF}"
-_ATEXT = r"[a-zA-Z0-9!#$%&'*+\-/=?^_`{|}~" + _WIDE + "]"
-_QTEXT = r"[\x01-\x08\x0b\x0c\x0e-\x1f\x7f\x21\x23-\x5b\x5d-\x7e" + _WIDE + "]"
-_QPAIR = r"\\[\x01-\x09\x0b\x0c\x0d-\x7f" + _WIDE + "]"
-_FWS = r"(?:(?:[ \t]*\r\n)?[ \t]+)"
-_EDGE = "[a-zA-Z0-9" + _WIDE + "]"
-_MID = r"[a-zA-Z0-9\-._~" + _WIDE + "]"
-_TOP_EDGE = "[a-zA-Z" + _WIDE + "]"
-_LABEL = f"(?:{_EDGE}{_MID}*{_EDGE}|{_EDGE})"
-_TOP = f"(?:{_TOP_EDGE}{_MID}*{_TOP_EDGE}|{_TOP_EDGE})"
-EMAIL_RE = _anchored(
-    f"(?:{_ATEXT}+(?:\\.{_ATEXT}+)*|\"(?:{_FWS}?(?:{_QTEXT}|{_QPAIR}))*{_FWS}?\")"
-    f"@(?:{_LABEL}\\.)+{_TOP}\\.?")
+# E-mail characters.  "Wide" ones are the code points U+00A0-U+D7FF, U+F900-U+FDCF and
+# U+FDF0-U+FFEF.  Every repetition is possessive, so that long texts need no stack.
+WIDE = r"\x{00A0}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFEF}"
+EMAIL_WORDS_RE = r"\A[a-zA-Z0-9!#$%&'*+\-/=?^_`{|}~." + WIDE + r"]++\z"
+EMAIL_BAD_DOTS_RE = r"\A\.|\.\.|\.\z"
+EMAIL_QUOTED_RE = (r'\A"(?:(?:(?:[ \t]*+\r\n)?[ \t]++)?'
+                   r"(?:[\x01-\x08\x0B\x0C\x0E-\x1F\x21\x23-\x5B\x5D-\x7F" + WIDE + "]"
+                   r"|\\[\x01-\x09\x0B-\x7F" + WIDE + r']))*+(?:(?:[ \t]*+\r\n)?[ \t]++)?"\z')
+HOST_CHARS_RE = r"\A[a-zA-Z0-9" + WIDE + r"][a-zA-Z0-9\-._~" + WIDE + r"]*+\z"
+HOST_LAST_RE = "[a-zA-Z" + WIDE + r"]\z"
+HOST_SPLIT_RE = "[a-zA-Z0-9" + WIDE + r"]\.[a-zA-Z" + WIDE + "]"
 
 # Request URIs: a scheme (a letter, then letters, digits, '+', '-' or '.', then ':'),
 # an authority of optional user info, a bracketed IPv6 literal or a host of

@@ -334,6 +334,21 @@ def _request_uri(c: Column) -> tuple[Column, Column]:
     return ok & (c != F.lit("")), scheme
 
 
+def email(_: str | None = None) -> RuleFn:
+    """A local part of dotted words or one quoted string, the last ``@``, and a dotted host.
+
+    The host starts with a letter or digit, its last label starts and ends with
+    a letter, and one final dot is allowed.
+    """
+    def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
+        host = F.regexp_replace(F.substring_index(c, "@", -1), r"\.\z", "")
+        local = F.substr(c, F.lit(1), F.length(c) - F.length(F.substring_index(c, "@", -1)) - 1)
+        words = local.rlike(P.EMAIL_WORDS_RE) & ~local.rlike(P.EMAIL_BAD_DOTS_RE)
+        return (c.contains("@") & (words | local.rlike(P.EMAIL_QUOTED_RE)) & host.rlike(P.HOST_CHARS_RE)
+                & host.rlike(P.HOST_LAST_RE) & host.rlike(P.HOST_SPLIT_RE))
+    return fn
+
+
 def uri(_: str | None = None) -> RuleFn:
     """A request URI (absolute URI or absolute path) once the fragment is removed."""
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
@@ -384,7 +399,7 @@ BUILTIN: dict[str, Callable[[str | None], RuleFn]] = {
     "printascii": _regex(P.PRINTASCII_RE), "multibyte": multibyte,
     "hexcolor": _regex(P.HEXCOLOR_RE), "rgb": _regex(P.RGB_RE), "rgba": _regex(P.RGBA_RE),
     "hsl": _regex(P.HSL_RE), "hsla": _regex(P.HSLA_RE),
-    "email": _regex(P.EMAIL_RE), "uri": uri, "url": url,
+    "email": email, "uri": uri, "url": url,
     "base64": base64, "datauri": datauri,
     "uuid": _regex(P.UUID_RE), "uuid3": _regex(P.UUID3_RE), "uuid4": _regex(P.UUID4_RE),
     "uuid5": _regex(P.UUID5_RE),

@@ -2,12 +2,14 @@
 
 Jobs that materialise intermediate tables (staging for upserts, streaming
 checkpoints, lineage cuts) write under the folder the cluster names in
-``spark.checkpoint.dir``.  It is read from the session and never invented
-here, so a job never falls back to a machine-local folder on a cluster.
+``spark.checkpoint.dir``.  Only a local session, which has no other machine,
+gets a temporary folder when it names none.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,9 @@ def workspace(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "

@@ -1,7 +1,7 @@
 """Decoders for stored HTTP bodies: channel-list responses and sign-up requests.
 
 Bodies are parsed once with ``try_parse_json`` into VARIANT values; malformed
-text (truncated JSON, HTML error pages, empty bodies) parses to NULL and is
+text (truncated JSON, HTML error pages, empty bodies, text after the JSON) parses to NULL and is
 split off as a reject instead of failing the job.
 """
 
@@ -22,6 +22,17 @@ def _kind(v: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(v), r"\A([A-Z]+)", 1)
 
 
+def _whole_json(body: str) -> Column:
+    """The body as one JSON value, or NULL when it is malformed or text follows the value.
+
+    The parser stops after the first value, so the body is also parsed inside
+    an array and inside an object, where nothing may follow it.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    boxed = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when((F.size(listed) == 1) & boxed.isNotNull(), F.try_parse_json(body))
+
+
 def _string_field(v: Column, key: str) -> Column:
     """A field's value when it is a JSON string, else NULL."""
     f = F.try_variant_get(v, f"$.{key}", "variant")
@@ -36,7 +47,7 @@ def json_records(df: DataFrame, col: str, fields: list[str],
     listed fields as strings (NULL when missing or not a string).  Bodies
     that are not a JSON array come back as rejects.
     """
-    parsed = df.select(*keep, F.try_parse_json(col).alias("v"))
+    parsed = df.select(*keep, _whole_json(col).alias("v"))
     ok = F.coalesce(_kind(F.col("v")) == F.lit("ARRAY"), F.lit(False))
     rejects = parsed.filter(~ok).select(*keep, F.lit("body is not a JSON array")
                                         .alias("reason"))
@@ -74,7 +85,7 @@ def register_accounts(payloads: DataFrame, accounts: DataFrame) -> tuple[DataFra
     password is never kept.
     """
     reg = payloads.filter(F.col("endpoint") == F.lit("register")).select(
-        "payload_id", "received_at", F.try_parse_json("body").alias("v"))
+        "payload_id", "received_at", _whole_json("body").alias("v"))
 
     def fine(key: str) -> Column:
         k = _kind(F.try_variant_get("v", f"$.{key}", "variant"))

@@ -97,14 +97,13 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one operator table as a file stream with its declared schema.
 
-    New Parquet files named like the table that land in ``root`` become new
-    micro-batches.
+    New Parquet files named like the table that land in ``root``, or in a
+    folder of that name, become new micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
