@@ -246,3 +246,8 @@ CHANNEL_MONTH_REPORT_SQL = _REPORT_TEMPLATE.replace("START_DAY", "1")
 CHANNEL_MONTH_OFFSET_REPORTS_SQL = "\nUNION ALL\n".join(
     f"SELECT CAST({d} AS INTEGER) AS start_day, * FROM ({_REPORT_TEMPLATE.replace('START_DAY', str(d))})"
     for d in (7, 10))
+
+
+def channel_month_report_utc8(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly KPI report with months as the operator counts them, in China's time zone."""
+    return channel_month_report(spark, root, tz="Asia/Shanghai")
