@@ -11,6 +11,8 @@ distinct pairs.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,34 +25,39 @@ def windowed_logins(logins: DataFrame, windows: list[MonthWindow]) -> DataFrame:
     return in_months(logins.filter(F.col("user_id").isNotNull()), "login_time", windows)
 
 
-def identifier_users(logins: DataFrame, players: DataFrame, col: str,
-                     windows: list[MonthWindow]) -> DataFrame:
-    """Distinct (channel_id, date, identifier, user_id, username) of window logins.
+def identifier_users(logins: DataFrame, players: DataFrame, windows: list[MonthWindow],
+                     kinds: Sequence[str] = ("unique_flag", "ip")) -> DataFrame:
+    """Distinct (channel_id, date, kind, identifier, user_id, username) of window logins.
 
+    ``kinds`` names the identifier columns, which are all read in one pass.
     ``username`` is the player's name from the player table.
     """
-    pairs = (windowed_logins(logins, windows).filter(F.col(col).isNotNull())
-             .select("user_id", "date", col).distinct())
+    each = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("identifier")) for k in kinds])
+    pairs = (windowed_logins(logins, windows).select("user_id", "date", F.inline(each))
+             .where("identifier is not null").distinct())
     return pairs.join(players.select("user_id", "channel_id", "username"), "user_id")
 
 
-def flagged_from(iu: DataFrame, col: str, min_users: int) -> DataFrame:
-    """Identifiers with at least ``min_users`` players, from (channel, month, id, player) rows."""
-    return (iu.groupBy("channel_id", "date", col).agg(F.count(F.lit(1)).alias("user_count"))
-              .filter(F.col("user_count") >= min_users))
+def flagged_from(iu: DataFrame, min_users: Mapping[str, int]) -> DataFrame:
+    """Identifiers with at least as many players of one channel as ``min_users`` asks of their kind."""
+    needed = F.create_map(*[F.lit(x) for kind in min_users.items() for x in kind])
+    return (iu.groupBy("channel_id", "date", "kind", "identifier").agg(F.count(F.lit(1)).alias("user_count"))
+              .where(F.col("user_count") >= F.try_element_at(needed, F.col("kind"))))
 
 
-def members_from(iu: DataFrame, col: str, min_users: int) -> DataFrame:
+def members_from(iu: DataFrame, kind: str, min_users: int) -> DataFrame:
     """One row per player of each flagged identifier (semi-join, no arrays)."""
-    flagged = flagged_from(iu, col, min_users).drop("user_count")
-    return iu.join(flagged, ["channel_id", "date", col], "left_semi").select(
-        "channel_id", "date", "user_id", "username", col)
+    one = iu.where(F.col("kind") == kind)
+    flagged = flagged_from(one, {kind: min_users})
+    return one.join(flagged, ["channel_id", "date", "kind", "identifier"], "left_semi").select(
+        "channel_id", "date", "user_id", "username", F.col("identifier").alias(kind))
 
 
 def shared_identifiers(logins: DataFrame, players: DataFrame, col: str,
                        windows: list[MonthWindow], min_users: int) -> DataFrame:
     """Identifiers used by at least ``min_users`` distinct players of one channel."""
-    return flagged_from(identifier_users(logins, players, col, windows), col, min_users)
+    return flagged_from(identifier_users(logins, players, windows, [col]), {col: min_users}).select(
+        "channel_id", "date", F.col("identifier").alias(col), "user_count")
 
 
 def shared_devices(logins, players, windows, min_users: int = 5) -> DataFrame:
@@ -66,7 +73,7 @@ def shared_ips(logins, players, windows, min_users: int = 10) -> DataFrame:
 def shared_members(logins: DataFrame, players: DataFrame, col: str,
                    windows: list[MonthWindow], min_users: int) -> DataFrame:
     """One row per player of each flagged identifier (semi-join, no arrays)."""
-    return members_from(identifier_users(logins, players, col, windows), col, min_users)
+    return members_from(identifier_users(logins, players, windows, [col]), col, min_users)
 
 
 def device_login_counts(logins: DataFrame, windows: list[MonthWindow]) -> DataFrame:
@@ -105,16 +112,16 @@ def one_login_users(logins: DataFrame, players: DataFrame,
         "channel_id", "date", "user_id", "username")
 
 
-def one_login_effective(one_login: DataFrame, roles: DataFrame,
-                        windows: list[MonthWindow]) -> DataFrame:
-    """Qualified characters (distinct role rows) named like a one-login player.
+def one_login_counts(one_login: DataFrame, roles: DataFrame, windows: list[MonthWindow]) -> DataFrame:
+    """One-login players per channel and month, and the qualified characters named like them.
 
-    Counted per channel of the player and month, whatever the character's
-    own channel.
+    Characters (distinct role rows) count for the player's channel, whatever
+    their own.  They are counted per month and name before the join, so a
+    common name is one row on either side.
     """
-    r = in_months(roles.filter((F.col("is_effective") == 1) & F.col("username").isNotNull()),
-                  "dabiao_time", windows).select("date", "username", "role_id").distinct()
-    names = one_login.select("channel_id", "date", "username").distinct()
-    return (names.join(r, ["date", "username"])
-                 .groupBy("channel_id", "date")
-                 .agg(F.count(F.lit(1)).alias("one_login_effective_user_count")))
+    named = (in_months(roles.filter((F.col("is_effective") == 1) & F.col("username").isNotNull()),
+                       "dabiao_time", windows).select("date", "username", "role_id").distinct()
+             .groupBy("date", "username").agg(F.count(F.lit(1)).alias("roles")))
+    players = one_login.groupBy("channel_id", "date", "username").agg(F.count(F.lit(1)).alias("players"))
+    return players.join(named, ["date", "username"], "left").groupBy("channel_id", "date").agg(
+        F.sum("players").alias("one_login_user_count"), F.sum("roles").alias("one_login_effective_user_count"))

@@ -20,12 +20,14 @@ from chanscope.operators.joins import channels_without_users as _without_users
 from chanscope.operators.joins import fill_metrics
 from chanscope.plans.common import REPORT_MONTHS, load
 from chanscope.sources import sinks
+from chanscope.staging import discard, stage
 
 KEY = ["channel_id", "date"]
 COUNTS = ["same_unique_flag_user_count", "same_ip_user_count", "one_login_user_count",
           "one_login_effective_user_count"]
 DEVICE_MIN_USERS = 5
 IP_MIN_USERS = 10
+MIN_USERS = {"unique_flag": DEVICE_MIN_USERS, "ip": IP_MIN_USERS}
 
 
 def _covered(tables, channel_id=None, limit=None):
@@ -38,26 +40,23 @@ def _covered(tables, channel_id=None, limit=None):
 
 def build_channel_risk(tables: dict[str, DataFrame], months: Sequence[str], tz: str = "UTC",
                        channel_id: int | None = None, limit: int | None = None,
-                       pairs: dict[str, DataFrame] | None = None) -> DataFrame:
+                       pairs: DataFrame | None = None) -> DataFrame:
     """The four risk counts per covered channel and month, all-zero rows omitted.
 
-    ``pairs`` may hold precomputed (channel, month, identifier, player) rows
-    for ``unique_flag`` and ``ip``, shared with the member tables of a run.
+    ``pairs`` may hold the rows of :func:`risk.identifier_users`, shared with
+    the member tables of a run.
     """
     windows = month_windows(list(months), 1, tz)
     chans, players = _covered(tables, channel_id, limit)
     logins = tables["play_logins"]
-    pairs = pairs or {c: risk.identifier_users(logins, players, c, windows)
-                      for c in ("unique_flag", "ip")}
-    devices = (risk.flagged_from(pairs["unique_flag"], "unique_flag", DEVICE_MIN_USERS)
-               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("same_unique_flag_user_count")))
-    ips = (risk.flagged_from(pairs["ip"], "ip", IP_MIN_USERS)
-           .groupBy(*KEY).agg(F.count(F.lit(1)).alias("same_ip_user_count")))
-    ones = risk.one_login_users(logins, players, windows)
-    one_count = ones.groupBy(*KEY).agg(F.count(F.lit(1)).alias("one_login_user_count"))
-    one_eff = risk.one_login_effective(ones, tables["game_roles"], windows)
+    if pairs is None:
+        pairs = risk.identifier_users(logins, players, windows)
+    shared = risk.flagged_from(pairs, MIN_USERS).groupBy(*KEY).agg(
+        F.count_if(F.col("kind") == "unique_flag").alias("same_unique_flag_user_count"),
+        F.count_if(F.col("kind") == "ip").alias("same_ip_user_count"))
+    ones = risk.one_login_counts(risk.one_login_users(logins, players, windows), tables["game_roles"], windows)
     spine = with_months(chans, windows)
-    out = fill_metrics(spine, [devices, ips, one_count, one_eff], KEY,
+    out = fill_metrics(spine, [shared, ones], KEY,
                        {c: "bigint" for c in COUNTS})
     return drop_all_zero(out, COUNTS).select("channel_id", "date", "date_time", *COUNTS)
 
@@ -132,16 +131,17 @@ def run_channel_risk_job(tables: dict[str, DataFrame], out_root: str,
     the run summary and the rejected channels.
     """
     windows = month_windows(list(months), 1, tz)
-    report = build_channel_risk(tables, months, tz, channel_id, limit)
-    summary = sinks.upsert(report, f"{out_root}/channel_risk", KEY, update_cols=COUNTS)
     _, players = _covered(tables, channel_id, limit)
-    for col, n, name in (("unique_flag", DEVICE_MIN_USERS, "shared_device_users"),
-                          ("ip", IP_MIN_USERS, "shared_ip_users")):
-        members = risk.shared_members(tables["play_logins"], players, col, windows, n)
+    pairs, staged = stage(risk.identifier_users(tables["play_logins"], players, windows), "risk-identifiers")
+    report = build_channel_risk(tables, months, tz, channel_id, limit, pairs)
+    summary = sinks.upsert(report, f"{out_root}/channel_risk", KEY, update_cols=COUNTS)
+    for col, name in (("unique_flag", "shared_device_users"), ("ip", "shared_ip_users")):
+        members = risk.members_from(pairs, col, MIN_USERS[col])
         members = members.select("channel_id", "date",
                                  date_time_of(F.col("date"), windows).alias("date_time"),
                                  "user_id", "username", col)
         sinks.insert_missing(members, f"{out_root}/{name}", ["channel_id", "user_id", col, "date"])
+    discard(tables["play_logins"].sparkSession, staged)
     rejects = _without_users(report_channels(tables["channels"], channel_id, limit),
                              tables["game_users"])
     return {"summary": summary, "rejects": rejects}

@@ -43,6 +43,13 @@ def is_time(t: T.DataType) -> bool:
     return isinstance(t, (T.TimestampType, T.TimestampNTZType, T.DateType))
 
 
+def _kind(t: T.DataType) -> str:
+    """What a type's values can be compared with."""
+    named = {"text": is_string(t), "collection": is_collection(t), "time": is_time(t),
+             "number": isinstance(t, T.NumericType)}
+    return next((name for name, yes in named.items() if yes), t.typeName())
+
+
 def measure(c: Column, t: T.DataType) -> Column:
     """Characters of a string, size of a collection, or the number itself."""
     if is_string(t):
@@ -114,7 +121,8 @@ def _field_rule(op: str, root: bool) -> Callable[[str | None], RuleFn]:
 
     Sibling order rules compare strings by UTF-8 byte length; root-path order
     rules compare strings by value.  Collections compare by size.  With a
-    missing side, ``eq`` fails, ``ne`` passes and order rules fail.
+    missing side, or fields of different kinds (text and a number, say), ``eq``
+    fails, ``ne`` passes and order rules fail.
     """
     def factory(param: str | None) -> RuleFn:
         if not param:
@@ -123,6 +131,8 @@ def _field_rule(op: str, root: bool) -> Callable[[str | None], RuleFn]:
         def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
             other, ot = (ctx.root if root else ctx.sibling)(param)
             a, b = c, other
+            if _kind(t) != _kind(ot):
+                return F.lit(op == "ne")
             if is_collection(t):
                 a, b = F.size(c), F.size(other)
             elif is_string(t) and not root and op not in ("eq", "ne"):

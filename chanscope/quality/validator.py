@@ -10,10 +10,12 @@ fails the first rule unless that is ``omitempty``/``omitnil``.  Markers:
 ``exists``         require a non-NULL value (zero values pass)
 ``dive``           apply the element rules to every list element or map value
 ``structonly``     check the struct itself, not its fields
-``nostructlevel``  as ``structonly``, and skip row rules beneath it
+``nostructlevel``  as ``structonly``, and skip the row rules of the struct
 ``a|b|c``          any-of group: passes when one alternative passes
 ``-``              skip the field entirely
 
+In a parameter, ``0x2C`` stands for a comma and ``0x7C`` for a pipe.
+
 Violations are an ``array<struct<path, tag, actual_tag, param, value>>``
 column in rule-set order, with list elements in index order and paths such
 as ``contacts[1].city``.  Everything is a native Spark expression: CASE
@@ -22,7 +24,7 @@ chains per field, ``transform`` over lists, ``concat`` of the results.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -46,6 +48,7 @@ class Field:
     rules: str = ""
     fields: Mapping[str, "str | Field"] | None = None
     each: "str | Field | None" = None
+    null_ok: bool = False           # as a list element: do not report a NULL struct
 
 
 @dataclass
@@ -77,8 +80,8 @@ class Validator:
     def __init__(self) -> None:
         self._rules: dict[str, Callable[[str | None], RuleFn]] = dict(BUILTIN)
         self._aliases: dict[str, str] = {}
-        self._row_rules: list[tuple[list[str], str, Callable[[Callable[[str], Column]], Column]]] = []
-        self._adapters: dict[str, Callable[[Column], Column]] = {}
+        self._row_rules: list[tuple[str, list[str], str, Callable[[Callable[[str], Column]], Column]]] = []
+        self._adapters: dict[str | T.DataType, Callable[[Column], Column]] = {}
 
     # -- registration -------------------------------------------------------------
     @staticmethod
@@ -100,19 +103,24 @@ class Validator:
         return self
 
     def row_rule(self, paths: list[str], tag: str,
-                 fails: Callable[[Callable[[str], Column]], Column]) -> "Validator":
+                 fails: Callable[[Callable[[str], Column]], Column], within: str = "") -> "Validator":
         """A check across fields, run after the field rules.
 
-        ``fails`` receives a getter of top-level columns and returns a failure
-        predicate; on failure ``tag`` is reported on every path in ``paths``,
-        replacing field-rule failures there.
+        ``fails`` receives a getter of columns and returns a failure predicate;
+        on failure ``tag`` is reported on every path in ``paths``, replacing
+        field-rule failures there.  ``within`` names a struct field, such as
+        ``guild`` or ``contacts`` for the elements of a list; the getter and
+        ``paths`` are then relative to that struct, and NULL structs pass.
         """
-        self._row_rules.append((paths, tag, fails))
+        self._row_rules.append((within, paths, tag, fails))
         return self
 
-    def adapter(self, path: str, fn: Callable[[Column], Column]) -> "Validator":
-        """Convert a field's value before it is checked; the data is not changed."""
-        self._adapters[path] = fn
+    def adapter(self, target: str | T.DataType, fn: Callable[[Column], Column]) -> "Validator":
+        """Convert a field's value, or all values of a type, before checks; the data is not changed.
+
+        An adapter for a field's path goes before one for its type.
+        """
+        self._adapters[target] = fn
         return self
 
     # -- parsing --------------------------------------------------------------------
@@ -134,7 +142,7 @@ class Validator:
             return Step("alias", name, inner=self._parse(self._aliases[name]))
         if name not in self._rules:
             raise RuleError(f"unknown rule {name!r}")
-        return Step("rule", name, param if has_param else None)
+        return Step("rule", name, param.replace("0x2C", ",").replace("0x7C", "|") if has_param else None)
 
     # -- compilation ----------------------------------------------------------------
     def _fn(self, step: Step) -> RuleFn:
@@ -146,8 +154,18 @@ class Validator:
             for s in step.inner:
                 res = res | self._passes(s, c, t, ctx)
             return res
+        if step.kind == "alias":
+            return self._chain(step.inner, c, t, ctx).isNull()
         return F.coalesce(self._fn(step)(c, t, ctx), F.lit(False))
 
+    def _expanded(self, steps: list[Step], alias: str | None = None) -> Iterator[tuple[Step, str | None]]:
+        """All steps with aliases replaced by their bundles, each with the outermost alias it came from."""
+        for s in steps:
+            if s.kind == "alias":
+                yield from self._expanded(s.inner, alias or s.name)
+            else:
+                yield s, alias
+
     def _chain(self, steps: list[Step], c: Column, t: T.DataType, ctx: Context) -> Column:
         """The first failure as struct(tag, actual_tag, param), or NULL."""
         out = None
@@ -162,34 +180,25 @@ class Validator:
 
         none = F.lit(None).cast("struct<tag:string,actual_tag:string,param:string>")
         first = True
-        for s in steps:
+        for s, alias in self._expanded(steps):
             if s.kind in ("omitempty", "omitnil"):
                 add(zero_of(c, t) if s.kind == "omitempty" else c.isNull(), none)
                 continue
             if s.kind in ("dive", "structonly", "nostructlevel", "-"):
                 continue
             if s.kind == "exists":
-                add(c.isNull(), fail("exists", "exists", None))
+                add(c.isNull(), fail(alias or "exists", "exists", None))
                 first = False
                 continue
             if first:
-                leaf = s.inner[0] if s.kind == "alias" and s.inner else s
-                add(c.isNull(), fail(s.tag, leaf.tag if s.kind == "alias" else s.tag,
-                                     leaf.param))
+                add(c.isNull(), fail(alias or s.tag, s.tag, s.param))
                 first = False
-            if s.kind == "alias":
-                for inner in s.inner:
-                    if inner.kind in ("rule", "any"):
-                        add(~self._passes(inner, c, t, ctx), fail(s.name, inner.tag,
-                                                                   inner.param))
-            else:
-                add(~self._passes(s, c, t, ctx), fail(s.tag, s.tag, s.param))
+            add(~self._passes(s, c, t, ctx), fail(alias or s.tag, s.tag, s.param))
         return none if out is None else out.otherwise(none)
 
     def _walk(self, c: Column, t: T.DataType, path: Column, dotted: str, spec: Field,
               sibling: Callable[[str], tuple[Column, T.DataType]], root_ctx) -> Column:
-        if dotted in self._adapters:
-            c = self._adapters[dotted](c)
+        c = self._adapters.get(dotted, self._adapters.get(t, lambda value: value))(c)
         steps = self._parse(spec.rules)
         kinds = {s.kind for s in steps}
         if "-" in kinds:
@@ -212,6 +221,10 @@ class Validator:
         elif spec.each is not None and isinstance(t, (T.ArrayType, T.MapType)):
             children = self._dive(c, t, path, dotted, _as_field(spec.each), root_ctx)
         empty = F.array().cast(VIOLATIONS)
+        if isinstance(t, T.StructType) and "nostructlevel" not in kinds and any(
+                within == dotted for within, *_ in self._row_rules):
+            children = self._with_row_rules(empty if children is None else children, dotted, c.getField,
+                                            lambda p: F.concat(path, F.lit("." + p)))
         out = F.when(failure.isNotNull(), own)
         if children is not None:
             out = out.when(c.isNull(), empty).otherwise(children)
@@ -254,9 +267,23 @@ class Validator:
                                        F.lit(None).cast("string").alias("value")))
             inner = self._walk(e, et, path, dotted, each, lambda n: (e.getField(n), et[n].dataType),
                                root_ctx)
-            return F.when(e.isNull(), missing).otherwise(inner)
+            return F.when(e.isNull(), F.array().cast(VIOLATIONS) if each.null_ok else missing).otherwise(inner)
         return self._walk(e, et, path, dotted, each, lambda n: (F.lit(None), et), root_ctx)
 
+    def _with_row_rules(self, v: Column, within: str, get: Callable[[str], Column],
+                        full: Callable[[str], Column]) -> Column:
+        """Violations ``v`` after the row rules of one struct, or of the row itself."""
+        for where, paths, tag, fails in self._row_rules:
+            if where != within:
+                continue
+            at = F.array(*[full(p) for p in paths])
+            rr = F.transform(at, lambda p: F.struct(
+                p.alias("path"), F.lit(tag).alias("tag"), F.lit(tag).alias("actual_tag"), F.lit("").alias("param"),
+                F.lit(None).cast("string").alias("value")))
+            v = F.when(F.coalesce(fails(get), F.lit(False)), F.concat(
+                F.filter(v, lambda x: ~F.array_contains(at, x["path"])), rr)).otherwise(v)
+        return v
+
     def violations_column(self, df: DataFrame, ruleset: Mapping[str, "str | Field"],
                           as_of: datetime | None = None) -> Column:
         """The violations column of ``ruleset`` over ``df``'s rows."""
@@ -279,14 +306,7 @@ class Validator:
                                     _as_field(spec), top, root_ctx))
         v = F.concat(*parts) if parts else F.array().cast(VIOLATIONS)
         v = F.filter(v, lambda x: x["tag"].isNotNull())
-        for paths, tag, fails in self._row_rules:
-            rr = F.array(*[F.struct(F.lit(p).alias("path"), F.lit(tag).alias("tag"),
-                                    F.lit(tag).alias("actual_tag"), F.lit("").alias("param"),
-                                    F.lit(None).cast("string").alias("value")) for p in paths])
-            hit = F.coalesce(fails(lambda n: F.col(n)), F.lit(False))
-            v = F.when(hit, F.concat(F.filter(v, lambda x: ~x["path"].isin(paths)), rr)) \
-                .otherwise(v)
-        return v
+        return self._with_row_rules(v, "", F.col, F.lit)
 
     def validate(self, df: DataFrame, ruleset: Mapping[str, "str | Field"],
                  as_of: datetime | None = None, only: list[str] | None = None,
@@ -347,7 +367,8 @@ def prune_only(ruleset: Mapping[str, "str | Field"], paths: list[str]) -> dict:
         elif f.each is not None:
             e = _as_field(f.each)
             out[name] = Field("dive", each=Field(e.rules if not e.fields else "",
-                                                  prune_only(e.fields, rest) if e.fields else None))
+                                                  prune_only(e.fields, rest) if e.fields else None,
+                                                  null_ok=True))
     return out
 
 
@@ -363,7 +384,7 @@ def prune_except(ruleset: Mapping[str, "str | Field"], paths: list[str]) -> dict
             f = Field(f.rules, prune_except(f.fields, drop[name]), f.each)
         elif name in drop and f.each is not None and _as_field(f.each).fields:
             e = _as_field(f.each)
-            f = Field(f.rules, f.fields, Field(e.rules, prune_except(e.fields, drop[name])))
+            f = Field(f.rules, f.fields, Field(e.rules, prune_except(e.fields, drop[name]), null_ok=e.null_ok))
         out[name] = f
     return out
 

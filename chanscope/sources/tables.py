@@ -94,15 +94,19 @@ def read_table(spark: SparkSession, root: str, name: str, *, check: bool = True)
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_batch: int = 64 << 30) -> DataFrame:
     """Read one operator table as a file stream with its declared schema.
 
     New Parquet files named like the table that land in ``root``, or in a
-    folder of that name, become new micro-batches.
+    folder of that name, become new micro-batches, oldest file first.  A
+    micro-batch holds ``max_files_per_trigger`` files if given, and otherwise
+    files of up to ``max_batch`` bytes.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_batch))
     return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 

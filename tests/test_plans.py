@@ -39,3 +39,9 @@ def test_month_filters_and_columns_reach_the_login_scan(spark, root):
     assert "LessThanOrEqual(login_time,1609459199)" in block
     schema = block[block.index("ReadSchema"):].splitlines()[0]
     assert "ip" not in schema and "unique_flag" not in schema and "username" not in schema
+
+
+def test_risk_report_reads_the_logins_twice(spark, root):
+    # Once for devices and IPs together, once for players with a single login.
+    text = plan_text(channel_risk.channel_risk_report(spark, root)).split("\n\n")
+    assert sum("Scan parquet" in block and "play_logins" in block for block in text) == 2

@@ -180,7 +180,7 @@ def test_fetch_assets_with_injected_fetcher(spark, root):
         assert (r["content"] == r["url"].encode()) if r["success"] else r["content"] is None
 
 
-def test_suppression_chain_solver_matches_sql(spark, root):
+def test_suppression_of_prepared_events_matches_sql(spark, root):
     from pyspark.sql import functions as F
 
     from chanscope.operators.traffic import suppress_repeats
@@ -188,7 +188,5 @@ def test_suppression_chain_solver_matches_sql(spark, root):
     ev = (read_table(spark, root, "play_logins")
           .filter(F.col("user_id").isNotNull() & F.col("login_time").isNotNull())
           .select("login_id", "user_id", "login_time").distinct())
-    # max_run=20: every run longer than 20 logins goes through the chain solver
-    got = suppress_repeats(ev, "user_id", "login_time", "login_id", 60, max_run=20) \
-        .select("login_id", "user_id", "admitted")
+    got = suppress_repeats(ev, "user_id", "login_time", "login_id", 60).select("login_id", "user_id", "admitted")
     assert_same(got, sj.SUPPRESS_REPEAT_LOGINS_SQL, root)
