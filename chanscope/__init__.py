@@ -11,7 +11,6 @@ Layout:
     functions  column expressions: month windows, money, lenient parsing
     operators  reusable DataFrame -> DataFrame building blocks
     quality    rule-based table validation
-    documents  YAML corpus ingestion
     streaming  Structured Streaming jobs
     plans      the jobs themselves, one function per report or query
 """
