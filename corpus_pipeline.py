@@ -34,7 +34,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
 
-    Rows without an id can't stand for a group and stay.
+    Rows without an id can't stand for a group and stay, and repeated rows of one
+    id are one document and stay together.
     """
     groups = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
