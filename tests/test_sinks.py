@@ -9,7 +9,7 @@ from chanscope.plans import channel_risk as cr
 from chanscope.plans import user_profile as up
 from chanscope.plans.common import load
 from chanscope.session import scratch_path
-from chanscope.sources import sinks
+from chanscope.sources import entrants, sinks
 
 
 def _rows(df, cols=None):
@@ -132,3 +132,25 @@ def test_upsert_updates_only_listed_columns(spark):
     sinks.upsert(second, target, ["user_id", "date"], update_cols=["n"])
     got = _rows(spark.read.parquet(target).select("user_id", "date", "n", "note"))
     assert got == [(1, "2020-01", 7, "a"), (2, "2020-01", 6, "b"), (3, "2020-01", 8, "c")]
+
+
+def test_upsert_keeps_rejected_rows_with_their_error(spark):
+    base = scratch_path(spark, "upsert-rejects")
+    rows = spark.createDataFrame([(1, "2020-01", 5), (None, "2020-01", 6), (None, None, 7)], "id int, date string, n int")
+    sinks.upsert(rows, f"{base}/table", ["id", "date"], rejects=f"{base}/rejects")
+    assert _rows(spark.read.parquet(f"{base}/table"), ["id", "n"]) == [(1, 5)]
+    assert _rows(spark.read.parquet(f"{base}/rejects"), ["n", "error"]) == [
+        (6, "no value for key id"), (7, "no value for key id, date")]
+
+
+def test_entrant_pool_grows_by_lists_and_shrinks_by_draws(spark):
+    base = scratch_path(spark, "entrants")
+    # Made-up entrants.
+    for i, names in enumerate(["ann, bo,", "cy,ann"]):
+        counts = entrants.append_entrants(spark.createDataFrame([(i, names)], "list_id int, names string"), f"{base}/pool")
+    assert {r["list_id"]: r["entries"] for r in counts.collect()} == {0: 3, 1: 2, None: 5}
+    won = entrants.draw_from_pool(spark, f"{base}/pool", f"{base}/left", 2, seed=7)
+    keys = ["list_id", "pos", "name"]
+    assert won.count() == 2
+    assert sorted(_rows(won, keys) + _rows(spark.read.parquet(f"{base}/left"), keys)) == _rows(
+        spark.read.parquet(f"{base}/pool"), keys)
