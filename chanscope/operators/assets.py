@@ -56,24 +56,26 @@ def http_fetcher(timeout: float = 5.0) -> Fetcher:
 
 def fetch_assets(links: DataFrame, fetcher: Fetcher | None = None,
                  partitions: int | None = None) -> DataFrame:
-    """Fetch every link; a failed fetch gives a row with success false and no bytes."""
+    """Fetch every address once and give its bytes to every link that has it.
+
+    A failed fetch gives rows with success false and no bytes.  A task holds
+    one file at a time.
+    """
     fetch = fetcher or http_fetcher()
 
+    def one(url: str) -> pd.DataFrame:
+        try:
+            content, error = fetch(url), None
+        except Exception as exc:  # any failure becomes a failed row
+            content, error = None, type(exc).__name__
+        return pd.DataFrame({"url": [url], "content": [content], "success": [error is None], "error": [error]})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            content, ok, error = [], [], []
-            for u in pdf["url"]:
-                try:
-                    content.append(fetch(u))
-                    ok.append(True)
-                    error.append(None)
-                except Exception as exc:  # any failure becomes a failed row
-                    content.append(None)
-                    ok.append(False)
-                    error.append(type(exc).__name__)
-            yield pdf.assign(content=content, success=ok, error=error)
+            yield from map(one, pdf["url"])
 
     n = partitions or int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = "page_id bigint, pos int, url string, file_name string, content binary, " \
-             "success boolean, error string"
-    return links.repartition(n, "url").mapInPandas(run, schema)
+    files = links.select("url").distinct().repartition(n, "url").mapInPandas(
+        run, "url string, content binary, success boolean, error string").withColumnRenamed("url", "fetched")
+    # A link whose address is NULL has a failed row too.
+    return links.join(files, F.col("url").eqNullSafe(F.col("fetched"))).select("page_id", "pos", "url", "file_name", "content", "success", "error")
