@@ -29,8 +29,10 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
 
     def rolling(salt: int) -> Column:
-        # Sums of 32-bit parts stay exact, and every place has hashes of its own.
-        return F.sum(F.shiftrightunsigned(_salted(salt, "place", "role", "digest"), 20)).over(upto)
+        # Sums of 32-bit halves stay exact for two billion turns, and every place has hashes of its own.
+        part = _salted(salt, "place", "role", "digest")
+        halves = F.shiftrightunsigned(part, 32), part.bitwiseAND(F.lit(0xFFFFFFFF))
+        return F.xxhash64(*[F.sum(half).over(upto) for half in halves])
 
     return placed.select("conv", "place", rolling(1).alias("h1"), rolling(2).alias("h2"))
 

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chanscope.llm import chat, fingerprint, language, mixing, packing, simhash, topk, url_filter
@@ -253,3 +254,10 @@ def test_only_maximal_conversations_stay(spark):
     assert {k: v[:2] for k, v in got.items()} == {1: (3, 2), 4: (2, 1), 6: (1, 1)}
     assert got[1][2] == ("<|im_start|>user\nhi<|im_end|>\n<|im_start|>bot\nyo<|im_end|>\n<|im_start|>user\n<|im_end|>\n")
     assert chat.format_conversations(df.limit(0)).count() == 0
+
+
+def test_a_conversation_of_a_million_turns(spark):
+    # Made-up chat turns: 2 begins 1.
+    logs = spark.range(1_200_000).selectExpr("1L conv", "id turn", "'user' role", "'hi' text")
+    kept = chat.maximal_conversations(logs.union(logs.where("turn < 3").withColumn("conv", F.lit(2).cast("bigint"))))
+    assert [tuple(r) for r in kept.collect()] == [(1, 1_200_000, 1)]
