@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chanscope.session import ship_by_value
 
-#: Labelled characters learned per language, and documents drawn to get them.
+#: Labelled characters learned per language, and different texts drawn to get them.
 SAMPLE_CHARS = 40_000
 SAMPLE_DOCS = 100
 BLOCK = 256
@@ -95,23 +95,27 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
           sample_chars: int = SAMPLE_CHARS, sample_docs: int = SAMPLE_DOCS) -> list[Automaton]:
     """Automata of every language label, each from a bounded sample.
 
-    About ``sample_docs`` texts per label are drawn by hash; of these, the
-    first ``sample_chars`` cleaned characters are learned.  Rows without a
-    text or a label teach nothing.
+    About ``sample_docs`` different texts per label are drawn by hash, however
+    often each is repeated; of these, ``sample_chars`` cleaned characters are
+    learned.  Rows without a text or a label teach nothing.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "text is not null and lang is not null and text rlike '\\\\p{L}'")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+        "text is not null and lang is not null and text rlike '\\\\p{L}'").withColumn("hash", F.xxhash64("text"))
+    sizes = {r["lang"]: r["n"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return []
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_docs / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    drawn = labelled.where(draw < share[F.col("lang")])
+    # Hashes up to the limit are the share of all 2**64 that is wanted.
+    limit = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (
+        lang, min((1 << 63) - 1, (sample_docs << 64) // n - (1 << 63)))])[F.col("lang")].cast("bigint")
+    # Copies meet before the shuffle, so each text reaches its label's group once.
+    drawn = labelled.where(F.col("hash") <= limit).groupBy("lang", "hash").agg(
+        F.min(F.left("text", F.lit(4 * sample_chars))).alias("text")).drop("hash")
 
     def build(texts: pd.DataFrame) -> pd.DataFrame:
         parts, size = [], 0
         for text in texts["text"].sort_values():
-            parts.append(_clean(text[:4 * sample_chars]))
+            parts.append(_clean(text))
             size += len(parts[-1]) + 1
         # An equal share of every drawn text, so that one long text does not fill the sample.
         each, rest = sample_chars // len(parts), 0

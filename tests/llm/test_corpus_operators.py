@@ -189,6 +189,16 @@ def test_languages_of_held_out_texts(spark):
     assert df.select(language.predict_language("text", []).alias("p")).where("p.lang <> 'und'").count() == 0
 
 
+def test_copies_do_not_change_what_a_language_teaches(spark):
+    rng = random.Random(8)
+    once = spark.createDataFrame([(" ".join(words(rng, 9)), lang) for lang in ("aa", "bb", "cc") for _ in range(12)],
+                                 "text string, lang string")
+    copies = once.crossJoin(spark.range(2_000)).drop("id")
+    few, many = language.learn(once), language.learn(copies)
+    assert [m.lang for m in many] == ["aa", "bb", "cc"]
+    assert all(a.learned == b.learned and np.array_equal(a.table, b.table) for a, b in zip(few, many))
+
+
 def test_phrases_equal_a_greedy_parse():
     text = "abracadabra cadabra"
     model = language.suffix_automaton(text, "x")
