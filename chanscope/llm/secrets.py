@@ -2,10 +2,11 @@
 
 Three token formats are matched directly.  Beyond them, a small lexer reads
 source code, configuration and data syntax (``name = value``, ``name: value``,
-``"name": "value"``, ``name => value``, ``name := value``) into name-literal
-pairs.  A name that is assigned another name takes over its literal
-(``KEY = "..."``, ``client_secret = KEY``), and a literal is reported when the
-most sensitive name that holds it and the literal's own look score high enough.
+``"name": "value"``, ``name => value``, ``name := value``,
+``name: type = value``) into name-literal pairs.  A name that is assigned
+another name takes over its literal (``KEY = "..."``, ``client_secret = KEY``,
+also as ``$KEY`` or ``${KEY}``), and a literal is reported when the most
+sensitive name that holds it and the literal's own look score high enough.
 """
 
 from __future__ import annotations
@@ -26,9 +27,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "named")
 
+# A declared type: words with their brackets, such as str, &'static str, String? or Map<String, String> | null.
+_BRACKETS = r"""(?:<(?:[^<>=;\n"]|<[^<>=;\n"]*+>)*+>|\[(?:[^\[\]=\n"]|\[[^\[\]=\n"]*+\])*+\])"""
+_TYPE_WORD = rf"""(?:[&*]*+(?:'\w++[ ])?(?:(?:mut|dyn)[ ])?[A-Za-z_][\w.]*+(?:::\w++)*+{_BRACKETS}*+|{_BRACKETS})[?!]?"""
 PAIR = re.compile(
-    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["']?[ \t]*+(?::=|=>|={1,3}|:(?!//))[ \t]*+"""
-    r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'#;,(){}\[\]<>]++))""")
+    r"""(?<![\w.$-])(?P<name>[A-Za-z_$][\w.$-]*+)["']?[ \t]*+"""
+    rf"""(?:[?!]?:[ \t]*+(?P<type>{_TYPE_WORD}(?:[ ]?\|[ ]?{_TYPE_WORD})*+)[ \t]*+=(?![=>])|:=|=>|={{1,3}}|:(?!//))[ \t]*+"""
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'"""
+    r"""|(?P<bare>\$\{\w++\}(?![^\s"'#;,)\]}>])|[^\s"'#;,(){}\[\]<>]++))""")
+REFERENCE = re.compile(r"\$(?:(\w+)|\{(\w+)\})")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # How much each part of a name speaks for (or against) a secret value.
@@ -66,12 +73,18 @@ def _named(text: str) -> list[tuple[int, int]]:
     holds: dict[str, tuple[int, int]] = {}
     best: dict[tuple[int, int], float] = {}
     for m in PAIR.finditer(text):
-        name, group = m[1], m.lastindex
-        span = m.span(group)
-        if group == 4:
-            span = holds.get(m[4], span)
+        name, kind, value = m["name"], m["type"], m[m.lastgroup]
+        span = m.span(m.lastgroup)
+        if m["bare"] and value in holds:
+            span = holds[value]
+        elif m["single"] is None and (constant := REFERENCE.fullmatch(value)):
+            span = holds.get(constant[constant.lastindex], span)
+        elif m["bare"] and kind:
+            # Not a declaration: the first word is the value, as in "password: word = more".
+            span = m.span("type")
         holds[name] = span
-        best[span] = max(best.get(span, 0.0), name_score(name))
+        # In 'settings: password = "..."' what looks like a type is the name.
+        best[span] = max(best.get(span, 0.0), name_score(name), name_score(kind or ""))
     return [s for s, by_name in best.items()
             if by_name and by_name * literal_score(text[s[0]:s[1]]) >= THRESHOLD]
 
