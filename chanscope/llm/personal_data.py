@@ -1,16 +1,17 @@
 """Find and redact personal data with native expressions only.
 
 Four formats (e-mail address, IPv4 address, payment card, international phone
-number) are matched and checked directly.  Beyond them, a wide generator
-proposes every span that looks like a number or a spelled-out address.  Boosted
-trees score a proposal by yes/no features of its format and of the words before
-it, and a calibrated threshold decides.
+number) are matched and checked directly.  Beyond them, several generators
+propose spans that look like a number or a spelled-out address; proposals may
+overlap.  Boosted trees score each by yes/no features of its format and of the
+words before it, and a calibrated threshold decides.  Of overlapping proposals
+that pass, the one from the most specific generator stays.
 
 The features fit into one small number per proposal, its pattern.  Training
 therefore needs only counts per pattern, taken over the whole corpus: checked
-spans, rewritten the way people disguise them, are the positive cases, and all
-other proposals the negative ones.  The trees' verdict on every possible
-pattern becomes a list that plain expressions look up.
+spans, rewritten the way people disguise them, are the positive cases, and
+all other proposals the negative ones.  The trees'
+verdict on every possible pattern becomes a list that plain expressions look up.
 """
 
 from __future__ import annotations
@@ -32,9 +33,23 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PROPOSAL = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++"
-            r"(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]++)++"
-            r"|(?<![\w.+-])\(?[0-9][0-9()./\x20-]{5,}[0-9](?!\w)")
+_SPACED = r"[0-9]{3}\x20[0-9]{3}\x20[0-9]{4}(?!\w)"
+#: The most specific first.  Numbers divided by spaces alone are a phone number only where the
+#: digits around them are phone numbers too.
+SHAPES = {
+    "spelled": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]++"
+               r"(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]++)++",
+    "local": r"(?<![\w.+-])(?:\([0-9]{3}\)[\x20.-]{1,2}[0-9]{3}[\x20.-]|[0-9]{3}[.-][0-9]{3}[\x20.-]|"
+             r"[0-9]{3}\x20[0-9]{3}[.-])[0-9]{4}(?!\w|[.-][0-9])"
+             r"|(?<![\w.+-])(?:(?<![0-9]\x20)|(?<=[0-9]{3}\x20[0-9]{4}\x20))" + _SPACED
+             + r"(?![.-][0-9]|\x20(?=[0-9])(?!" + _SPACED + "))",
+    "security": r"(?<![\w.+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!\w|[.-][0-9])",
+}
+RUNS = {
+    "run": r"(?<![\w.+-])\(?[0-9][0-9()./\x20-]{5,}[0-9](?!\w)",
+    "word": r"(?<![\w.+-])\(?[0-9][0-9()./-]{5,}[0-9](?!\w)",
+}
+GENERATORS = SHAPES | RUNS
 PROPOSED = "contact"
 KINDS = (*PATTERNS, PROPOSED)
 
@@ -74,7 +89,8 @@ HINTS: dict[str, Callable[[Column], Column]] = {
     "ip": lambda t: t.rlike(r"[0-9]\.[0-9]"),
     "card": lambda t: t.rlike(r"[0-9][\x20-]?[0-9]"),
     "phone": lambda t: t.contains("+"),
-    PROPOSED: lambda t: t.rlike(r"[\[(]at[\])]|[0-9][0-9()./\x20-]{5}"),
+    "spelled": lambda t: t.rlike(r"[\[(]at[\])]"),
+    **dict.fromkeys(("local", "security", *RUNS), lambda t: t.rlike(r"[0-9][0-9()./\x20-]{5}")),
 }
 
 FEATURES: tuple[Callable[[Column, Column], Column], ...] = (
@@ -122,7 +138,7 @@ def _reach(spans: Column) -> Column:
 
 def _matches(docs: DataFrame, text: str) -> DataFrame:
     """Add, per kind k: ``_k`` (matched texts), ``_k_gap`` (texts between them) and ``_k_end``."""
-    patterns = PATTERNS | {PROPOSED: PROPOSAL}
+    patterns = PATTERNS | GENERATORS
     none = F.array().cast("array<string>")
     hits = docs.withColumns({f"_{k}": F.when(HINTS[k](F.col(text)), F.regexp_extract_all(
         F.col(text), F.lit(p), F.lit(0))).otherwise(none) for k, p in patterns.items()})
@@ -137,6 +153,33 @@ def _context(k: str) -> Column:
     return F.transform(F.slice(f"_{k}_gap", F.lit(1), F.size(f"_{k}")), lambda g: F.right(g, F.lit(24)))
 
 
+def _valid(k: str) -> Column:
+    """Spans of a checked kind; the rank is its place among all patterns."""
+    rank = list(PATTERNS).index(k)
+    return F.filter(F.zip_with(f"_{k}", f"_{k}_end", lambda s, e: F.when(VALID[k](s), F.struct(
+        (e - F.length(s)).alias("start"), F.lit(rank).alias("rank"), e.alias("end"), F.lit(-1).alias("pattern")))),
+        lambda s: s.isNotNull())
+
+
+def _proposed(k: str) -> Column:
+    """Spans from a generator with their patterns."""
+    rank = len(PATTERNS) + list(GENERATORS).index(k)
+    ends = F.zip_with(f"_{k}", f"_{k}_end", lambda s, e: F.struct(
+        (e - F.length(s)).alias("start"), F.lit(rank).alias("rank"), e.alias("end")))
+    patterns = F.zip_with(f"_{k}", _context(k), _pattern)
+    return F.zip_with(ends, patterns, lambda s, p: F.struct(s["start"], s["rank"], s["end"], p.alias("pattern")))
+
+
+def _with_free(kept: Column, more: Column, k: str) -> Column:
+    """``kept`` and those spans from generator ``k`` that overlap none of them, by start."""
+    rank = len(PATTERNS) + list(GENERATORS).index(k)
+    return F.when(F.size(more) == 0, kept).otherwise(_let(
+        F.array_sort(F.concat(kept, more)), lambda every: _let(_reach(every), lambda reach: F.filter(
+            every, lambda s, i: (s["rank"] != rank) | (
+                (F.coalesce(F.get(reach, i - 1), F.lit(0)) <= s["start"])
+                & (F.coalesce(F.get(every, i + 1)["start"], s["end"]) >= s["end"]))))))
+
+
 def learn_patterns(docs: DataFrame, text_col: str = "text", precision: float = TARGET_PRECISION) -> list[int]:
     """Patterns that count as personal data, from boosted trees over the whole corpus.
 
@@ -154,7 +197,8 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", precision: float = T
     disguised = F.concat(
         cases("email", 1, lambda s: F.regexp_replace(F.regexp_replace(s, "@", " [at] "), r"\.", " [dot] ")),
         cases("phone", 1, lambda s: F.regexp_replace(s, r"^\+[0-9]{1,3}[\x20.-]*(?=\(|[0-9]{3})", "")),
-        F.filter(cases(PROPOSED, 0, lambda s: s), lambda c: F.size("_card") + F.size("_ip") + F.size("_phone") == 0))
+        *[F.filter(cases(k, 0, lambda s: s), lambda c: F.size("_card") + F.size("_ip") + F.size("_phone") == 0)
+          for k in GENERATORS])
     seen = found.select(F.inline(disguised)).groupBy("pattern", "label").agg(F.count(F.lit(1)).alias("n"))
     anchors = F.array(*[F.struct(_pattern(F.lit(s), F.lit(b)).alias("pattern"), F.lit(y).alias("label"))
                         for b, s, y in EXAMPLES])
@@ -200,23 +244,14 @@ def find_personal_data(docs: DataFrame, selected: list[int], text_col: str = "te
     found = _matches(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
                                  F.coalesce(F.col(text_col), F.lit("")).alias("_text")), "_text")
 
-    def spans(rank: int, k: str) -> Column:
-        ok = VALID.get(k, lambda s: F.lit(True))
-        at = F.zip_with(f"_{k}", f"_{k}_end", lambda s, e: F.when(ok(s), F.struct(
-            (e - F.length(s)).alias("start"), F.lit(rank).alias("rank"), e.alias("end"), F.lit(k).alias("kind"))))
-        if k == PROPOSED:
-            chosen = F.zip_with(f"_{k}", _context(k), lambda s, b: _pattern(s, b).isin(selected or [-1]))
-            at = F.zip_with(at, chosen, lambda s, yes: F.when(yes, s))
-        return F.filter(at, lambda s: s.isNotNull())
-
-    def free(every: Column) -> Column:
-        return _let(_reach(every), lambda reach: F.filter(every, lambda s, i: (s["kind"] != PROPOSED) | (
-            (F.coalesce(F.get(reach, i - 1), F.lit(0)) <= s["start"])
-            & (F.coalesce(F.get(every, i + 1)["start"], s["end"]) >= s["end"]))))
-
-    every = F.array_sort(F.concat(*[spans(i, k) for i, k in enumerate(KINDS)]))
-    return found.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c != out_col],
-                        _let(every, free).alias(out_col))
+    spans = found.withColumn("_spans", F.array_sort(F.concat(*[_valid(k) for k in PATTERNS])))
+    for k in GENERATORS:
+        chosen = F.filter(_proposed(k), lambda s: s["pattern"].isin(selected or [-1]))
+        spans = spans.withColumn("_spans", _with_free(F.col("_spans"), chosen, k))
+    kinds = F.array(*[F.lit(k) for k in KINDS])
+    named = F.transform("_spans", lambda s: _let(F.least(s["rank"], F.lit(len(PATTERNS))), lambda rank: F.struct(
+        s["start"].alias("start"), rank.alias("rank"), s["end"].alias("end"), F.get(kinds, rank).alias("kind"))))
+    return spans.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c != out_col], named.alias(out_col))
 
 
 def redact(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
