@@ -10,7 +10,9 @@ that pass, the one from the most specific generator stays.
 The features fit into one small number per proposal, its pattern.  Training
 therefore needs only counts per pattern, taken over the whole corpus: checked
 spans, rewritten the way people disguise them, are the positive cases, and
-all other proposals the negative ones.  The trees'
+proposals that overlap none of them the negative ones.  A proposal in the exact
+form of a phone number, security number or spelled-out address may be what is
+sought, so it is a negative case only after words such as "order".  The trees'
 verdict on every possible pattern becomes a list that plain expressions look up.
 """
 
@@ -103,6 +105,7 @@ FEATURES: tuple[Callable[[Column, Column], Column], ...] = (
     lambda s, before: before.rlike(r"(?i)\b(call|phone|tel|mobile|fax|contact|mail|reach|number|ssn|security)\b"),
     lambda s, before: before.rlike(r"(?i)\b(order|invoice|version|isbn|page|item|ref|id|values|between)\b"),
 )
+_HARMLESS = len(FEATURES) - 1
 
 
 def _pattern(span: Column, before: Column) -> Column:
@@ -190,16 +193,28 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", precision: float = T
     spark = docs.sparkSession
     found = _matches(docs.select(F.col(text_col).alias("text")), "text")
 
-    def cases(k: str, label: int, change: Callable[[Column], Column]) -> Column:
-        return F.zip_with(f"_{k}", _context(k), lambda s, b: F.struct(
-            _pattern(change(s), b).alias("pattern"), F.lit(label).alias("label")))
-
-    disguised = F.concat(
-        cases("email", 1, lambda s: F.regexp_replace(F.regexp_replace(s, "@", " [at] "), r"\.", " [dot] ")),
-        cases("phone", 1, lambda s: F.regexp_replace(s, r"^\+[0-9]{1,3}[\x20.-]*(?=\(|[0-9]{3})", "")),
-        *[F.filter(cases(k, 0, lambda s: s), lambda c: F.size("_card") + F.size("_ip") + F.size("_phone") == 0)
-          for k in GENERATORS])
-    seen = found.select(F.inline(disguised)).groupBy("pattern", "label").agg(F.count(F.lit(1)).alias("n"))
+    def disguised(k: str, change: Callable[[Column], Column]) -> Column:
+        cases = F.zip_with(f"_{k}", _context(k), lambda s, b: F.when(VALID[k](s), F.struct(
+            _pattern(change(s), b).alias("pattern"), F.lit(1).alias("label"))))
+        return F.filter(cases, lambda c: c.isNotNull())
+
+    def harmless(spans: Column) -> Column:
+        new = F.filter(spans, lambda s: (s["rank"] >= len(PATTERNS) + len(SHAPES)) | (
+            (s["rank"] >= len(PATTERNS)) & (F.getbit(s["pattern"], F.lit(_HARMLESS)) == 1)))
+        return F.transform(new, lambda s: F.struct(s["pattern"].alias("pattern"), F.lit(0).alias("label")))
+
+    known = found.withColumn("_known", F.array_sort(F.concat(*[_valid(k) for k in PATTERNS])))
+    for k in SHAPES:
+        known = known.withColumn("_known", _with_free(F.col("_known"), _proposed(k), k))
+    cases = F.concat(
+        disguised("email", lambda s: F.regexp_replace(F.regexp_replace(s, "@", " [at] "), r"\.", " [dot] ")),
+        # Without the country code, as far as it can be told from the number.
+        disguised("phone", lambda s: F.regexp_replace(
+            s, r"^\+(?:[0-9]{1,3}(?:[\x20.-]+|(?=\())|1(?=[0-9]{10}$)|)", "")),
+        harmless(F.col("_known")),
+        *[harmless(F.filter(_with_free(F.col("_known"), _proposed(k), k),
+                            lambda s: s["rank"] >= len(PATTERNS) + len(SHAPES))) for k in RUNS])
+    seen = known.select(F.inline(cases)).groupBy("pattern", "label").agg(F.count(F.lit(1)).alias("n"))
     anchors = F.array(*[F.struct(_pattern(F.lit(s), F.lit(b)).alias("pattern"), F.lit(y).alias("label"))
                         for b, s, y in EXAMPLES])
     counts = seen.union(spark.range(1).select(F.inline(anchors)).withColumn("n", F.lit(1).cast("bigint"))).groupBy(
