@@ -79,9 +79,12 @@ def _cuts(sized: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def _closing(sized: DataFrame, cuts: DataFrame) -> DataFrame:
     """Per source: the one document past the cut whose size closes the gap best, if any does."""
+    # All rows of an id are taken together, so their sizes count together; a NULL id can't be named.
+    whole = sized.where("id is not null").join(cuts, "source_key").where("position >= cut").groupBy(
+        "source_key", "id").agg(F.sum("size").alias("size"), F.max("gap").alias("gap"))
     miss = F.abs(F.col("size") - F.col("gap"))
-    return (sized.join(cuts, "source_key").where((F.col("position") >= F.col("cut")) & (miss < F.col("gap")))
-            .groupBy("source_key").agg(F.min(F.struct(miss.alias("miss"), "id")).alias("best"))
+    return (whole.where(miss < F.col("gap")).groupBy("source_key")
+            .agg(F.min(F.struct(miss.alias("miss"), "id")).alias("best"))
             .select("source_key", F.col("best.id").alias("closing")))
 
 

@@ -129,6 +129,13 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(df.limit(0)).count() == 0
 
 
+def test_all_rows_of_the_closing_document_count(spark):
+    sized = spark.createDataFrame([(1, "sa", 5, 10)] * 400 + [(2, "sa", 6, 8), (None, "sa", 7, 10)],
+                                  "id bigint, source_key string, position bigint, size bigint")
+    cuts = spark.createDataFrame([("sa", 5, 10.0)], "source_key string, cut bigint, gap double")
+    assert [r.closing for r in mixing._closing(sized, cuts).collect()] == [2]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
