@@ -146,7 +146,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
     if not n:
         n = {0: 1}
     shards = F.create_map(*[F.lit(x) for pair in n.items() for x in pair])[F.size("v")]
-    trees, _ = stage(rows.withColumn("shard", F.struct(F.size("v").alias("dim"), F.pmod(spread, shards).cast("int").alias("nr")))
+    # Any shard may hold any candidate, so rows that repeat an id are dealt like all others.
+    dealt = F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), shards).cast("int")
+    trees, _ = stage(rows.withColumn("shard", F.struct(F.size("v").alias("dim"), dealt.alias("nr")))
                      .withColumn("shard", F.concat_ws("/", "shard.dim", "shard.nr"))
                      .groupBy("shard").applyInPandas(build_tree, "shard string, dim int, ids binary, points binary, "
                                                      "leaves binary, boxes binary"), "trees")

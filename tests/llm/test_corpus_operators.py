@@ -196,6 +196,22 @@ def test_languages_of_held_out_texts(spark):
     assert df.select(language.predict_language("text", []).alias("p")).where("p.lang <> 'und'").count() == 0
 
 
+def test_rows_of_one_id_are_dealt_to_all_shards(spark, monkeypatch):
+    trees, stage = [], topk.stage
+
+    def keep(df, name):
+        staged = stage(df, name)
+        trees.extend([staged[0]] if name == "trees" else [])
+        return staged
+
+    monkeypatch.setattr(topk, "stage", keep)
+    monkeypatch.setattr(topk, "SHARD_ROWS", 100)
+    df = spark.range(1_000).selectExpr("if(id < 900, 7L, id) vec_id", "array(1.0D, double(id % 5)) embedding")
+    found = topk.top_k(df, df.where("vec_id = 950"), 20).collect()
+    assert len(found) == 20 and {(r.vec_id, r.score) for r in found} == {(7, 64 * 64)}
+    assert max(len(r.ids) // 8 for r in trees[0].collect()) < 200
+
+
 def test_copies_do_not_change_what_a_language_teaches(spark):
     rng = random.Random(8)
     once = spark.createDataFrame([(" ".join(words(rng, 9)), lang) for lang in ("aa", "bb", "cc") for _ in range(12)],
