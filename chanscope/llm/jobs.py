@@ -1,18 +1,21 @@
 """Jobs over the corpus tables: each reads a folder of tables and returns a report.
 
 Tables: ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url),
-``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role,
-text).
+``embeddings`` (vec_id, embedding, label), ``benchmark`` (item_id, text) and
+``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.llm import (chat, fingerprint, language, mixing, packing, personal_data, secrets, simhash,
-                           topk, url_filter)
+from chanscope.llm import (chat, codebooks, decontamination, fingerprint, importance, language, mixing, packing,
+                           personal_data, secrets, simhash, topk, url_filter)
 from chanscope.llm.successors import with_next
+from chanscope.staging import stage
 
 #: Sections of the sample sites that are kept or dropped as a whole.
 PAGE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -112,3 +115,31 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches for every twentieth embedding."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet")
     return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight numbers of codebook entries, with the error it makes, alone and per label."""
+    coded, books = codebooks.compress(spark.read.parquet(f"{root}/embeddings.parquet"))
+    coded, _ = stage(coded, "codes")
+    per_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands word for word in benchmark items, and in which."""
+    found = decontamination.search(_documents(spark, root).select("doc_id", "text"),
+                                   spark.read.parquet(f"{root}/benchmark.parquet"))
+    places = F.flatten(F.transform("found.hits", lambda h: F.sequence(h["start"], h["stop"] - 1)))
+    return found.select(
+        "doc_id", "found.n_words", F.size(F.array_distinct(places)).cast("bigint").alias("n_hit"),
+        F.size("found.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.size("found.hits") > 0).alias("contaminated"), "found.longest")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the quarter drawn by it."""
+    return importance.rank_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
