@@ -50,6 +50,18 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
+def current_month(tz: str = "UTC", as_of: int | None = None) -> str:
+    """The ``yyyy-MM`` label of the month in ``tz`` at epoch second ``as_of``, by default now."""
+    zone = ZoneInfo(tz)
+    return (datetime.now(zone) if as_of is None else datetime.fromtimestamp(as_of, zone)).strftime("%Y-%m")
+
+
+def month_before(month: str) -> str:
+    """The label of the month before."""
+    y, m = parse_month(month)
+    return f"{y - 1:04d}-12" if m == 1 else f"{y:04d}-{m - 1:02d}"
+
+
 def month_windows(months: list[str], start_day: int = 1, tz: str = "UTC") -> list[MonthWindow]:
     """Window bounds for each month; ``start_day`` may be 1 to 28."""
     if not 1 <= start_day <= 28:

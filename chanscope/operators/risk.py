@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanscope.functions.periods import MonthWindow
+from chanscope.functions.scalars import unicode_trim
+from chanscope.operators.components import connected_components
 from chanscope.operators.kpis import in_months
+from chanscope.staging import discard, stage
 
 
 def windowed_logins(logins: DataFrame, windows: list[MonthWindow]) -> DataFrame:
@@ -125,3 +128,25 @@ def one_login_counts(one_login: DataFrame, roles: DataFrame, windows: list[Month
     players = one_login.groupBy("channel_id", "date", "username").agg(F.count(F.lit(1)).alias("players"))
     return players.join(named, ["date", "username"], "left").groupBy("channel_id", "date").agg(
         F.sum("players").alias("one_login_user_count"), F.sum("roles").alias("one_login_effective_user_count"))
+
+
+def player_rings(logins: DataFrame, players: DataFrame, common: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Groups of two or more players tied by shared identifiers, directly or through others.
+
+    ``common`` names the identifier columns, each with values that say nothing
+    because too many players have them.  Values are trimmed; NULL and empty
+    ones tie nobody.  Each player is linked to the smallest one on the same
+    identifier, so ``n`` players on it give ``n`` links at most.
+    """
+    each = F.array(*[F.struct(F.lit(k).alias("kind"), unicode_trim(F.col(k)).alias("value")) for k in common])
+    known = F.lit(True)
+    for kind, values in common.items():
+        known = known & ~((F.col("kind") == kind) & F.col("value").isin(list(values)))
+    used, folder = stage(logins.select("user_id", F.inline(each)).where((F.col("value") != "") & known).distinct().join(
+        players.select("user_id"), "user_id", "left_semi"), "identifiers")
+    least = used.groupBy("kind", "value").agg(F.min("user_id").alias("least"))
+    rings = connected_components(used.join(least, ["kind", "value"]), "user_id", "least")
+    discard(logins.sparkSession, folder)
+    sizes = rings.groupBy("component").agg(F.count(F.lit(1)).alias("players"))
+    return rings.join(sizes, "component").join(players, rings["node"] == players["user_id"]).select(
+        F.col("component").alias("ring_id"), "user_id", "channel_id", "players")

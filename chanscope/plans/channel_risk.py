@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.functions.periods import date_time_of, month_windows, with_months
+from chanscope.functions.scalars import cents_to_amount
 from chanscope.operators import risk
 from chanscope.operators.filters import attributed_users, drop_all_zero, report_channels
 from chanscope.operators.joins import channels_without_users as _without_users
 from chanscope.operators.joins import fill_metrics
+from chanscope.operators.kpis import payer_months
+from chanscope.plans.channel_month import build_channel_month
 from chanscope.plans.common import REPORT_MONTHS, load
 from chanscope.sources import sinks
 from chanscope.staging import discard, stage
@@ -28,6 +31,8 @@ COUNTS = ["same_unique_flag_user_count", "same_ip_user_count", "one_login_user_c
 DEVICE_MIN_USERS = 5
 IP_MIN_USERS = 10
 MIN_USERS = {"unique_flag": DEVICE_MIN_USERS, "ip": IP_MIN_USERS}
+# The emulator build's device id and a carrier gateway's address, which unrelated players share.
+COMMON_IDENTIFIERS = {"unique_flag": ["00000000-0000-0000-0000-000000000000"], "ip": ["203.0.113.45"]}
 
 
 def _covered(tables, channel_id=None, limit=None):
@@ -120,6 +125,33 @@ def one_login_users(spark: SparkSession, root: str) -> DataFrame:
     return risk.one_login_users(t["play_logins"], attributed_users(t["game_users"]), windows)
 
 
+def player_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Players tied together by shared devices or IPs, across channels and months."""
+    t = load(spark, root, "game_users", "play_logins")
+    return risk.player_rings(t["play_logins"], attributed_users(t["game_users"]).select("user_id", "channel_id"),
+                             COMMON_IDENTIFIERS)
+
+
+def channel_shared_revenue(spark: SparkSession, root: str, months: Sequence[str] = REPORT_MONTHS,
+                           tz: str = "UTC") -> DataFrame:
+    """How much of each channel's monthly players and revenue comes from players on shared devices or IPs."""
+    t = load(spark, root, "channels", "game_users", "game_payments", "play_logins")
+    windows = month_windows(list(months), 1, tz)
+    _, players = _covered(t)
+    pairs = risk.identifier_users(t["play_logins"], players, windows)
+    flagged = pairs.join(risk.flagged_from(pairs, MIN_USERS), ["channel_id", "date", "kind", "identifier"],
+                         "left_semi").select("channel_id", "date", "kind", "user_id").distinct()
+    spent = payer_months(t["game_payments"], {1: windows}).select("user_id", "date", "cents")
+    by_kind = flagged.join(spent, ["user_id", "date"], "left").groupBy(*KEY).agg(*[
+        column for kind, name in (("unique_flag", "device"), ("ip", "ip")) for column in (
+            F.count_if(F.col("kind") == kind).alias(f"{name}_players"),
+            cents_to_amount(F.sum(F.when(F.col("kind") == kind, F.col("cents")))).alias(f"{name}_charge_sum"))])
+    whole = build_channel_month(t, months, 1, tz, metrics=["charge_sum", "login_count"])
+    amount = "decimal(18,2)"
+    return fill_metrics(whole.select(*KEY, "login_count", "charge_sum"), [by_kind], KEY, {
+        "device_players": "bigint", "device_charge_sum": amount, "ip_players": "bigint", "ip_charge_sum": amount})
+
+
 def run_channel_risk_job(tables: dict[str, DataFrame], out_root: str,
                          months: Sequence[str] = REPORT_MONTHS, tz: str = "UTC",
                          channel_id: int | None = None,
@@ -303,3 +335,29 @@ SELECT * FROM grid
 WHERE same_unique_flag_user_count + same_ip_user_count + one_login_user_count
       + one_login_effective_user_count > 0
 """
+
+CHANNEL_SHARED_REVENUE_SQL = f"""
+WITH {_BASE_CTE},
+chans AS (SELECT channel_id FROM channels WHERE status > 0 AND channel_is_delete = 0 AND channel_id > 0),
+used AS (SELECT DISTINCT p.channel_id, wl.date, wl.user_id, k.kind, k.value FROM wl JOIN players p USING (user_id),
+         LATERAL (VALUES ('device', wl.unique_flag), ('ip', wl.ip)) k(kind, value) WHERE k.value IS NOT NULL),
+flagged AS (SELECT channel_id, date, kind, value FROM used GROUP BY ALL
+            HAVING count(*) >= CASE kind WHEN 'device' THEN 5 ELSE 10 END),
+members AS (SELECT DISTINCT channel_id, date, kind, user_id FROM used SEMI JOIN flagged USING (channel_id, date, kind, value)),
+spent AS (SELECT user_id, date, sum(money) AS cents FROM (
+            SELECT DISTINCT order_id, user_id, money, date FROM game_payments
+            JOIN months ON create_time BETWEEN win_start AND win_end WHERE status = 1 AND channel = 1) GROUP BY ALL),
+shared AS (SELECT channel_id, date, count(*) FILTER (kind = 'device') AS dp, sum(cents) FILTER (kind = 'device') AS dc,
+                  count(*) FILTER (kind = 'ip') AS ip, sum(cents) FILTER (kind = 'ip') AS ic
+           FROM members LEFT JOIN spent USING (user_id, date) GROUP BY ALL),
+act AS (SELECT channel_id, date, count(DISTINCT user_id) AS n FROM wl JOIN players USING (user_id) GROUP BY ALL),
+rev AS (SELECT channel_id, date, sum(cents) AS cents FROM spent JOIN players USING (user_id) GROUP BY ALL)
+SELECT c.channel_id, m.date, coalesce(act.n, 0) AS login_count,
+       CAST(coalesce(rev.cents, 0) * 0.01 AS DECIMAL(18,2)) AS charge_sum, coalesce(dp, 0) AS device_players,
+       CAST(coalesce(dc, 0) * 0.01 AS DECIMAL(18,2)) AS device_charge_sum, coalesce(ip, 0) AS ip_players,
+       CAST(coalesce(ic, 0) * 0.01 AS DECIMAL(18,2)) AS ip_charge_sum
+FROM chans c CROSS JOIN months m
+LEFT JOIN act ON act.channel_id = c.channel_id AND act.date = m.date
+LEFT JOIN rev ON rev.channel_id = c.channel_id AND rev.date = m.date
+LEFT JOIN shared s ON s.channel_id = c.channel_id AND s.date = m.date
+"""
