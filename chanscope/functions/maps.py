@@ -11,12 +11,11 @@ def entries_to_map(entries: Column) -> Column:
 
     Entries are kept in ascending key order, so the map serialises sorted.
     """
-    indexed = F.transform(entries, lambda e, i: F.struct(e["key"].alias("k"),
-                                                         e["value"].alias("v"), i.alias("i")))
-    kept = F.filter(indexed, lambda x: x["k"].isNotNull() & ~F.exists(
-        indexed, lambda y: (y["k"] == x["k"]) & (y["i"] > x["i"])))
-    pairs = F.array_sort(F.transform(kept, lambda x: F.struct(x["k"].alias("key"),
-                                                             x["v"].alias("value"))))
+    placed = F.array_sort(F.transform(entries, lambda e, i: F.struct(e["key"].alias("k"), i.alias("i"), e["value"].alias("v"))))
+    # As the only element of a list, the sorted entries are computed once and not for each entry.
+    last = F.transform(F.array(placed), lambda es: F.filter(es, lambda x, i: x["k"].isNotNull() & ~F.coalesce(
+        F.get(es, i + 1)["k"] == x["k"], F.lit(False))))[0]
+    pairs = F.transform(last, lambda x: F.struct(x["k"].alias("key"), x["v"].alias("value")))
     empty = F.array().cast("array<struct<key:string,value:string>>")
     return F.map_from_entries(F.coalesce(pairs, empty))
 

@@ -15,10 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chanscope.operators.sampling import ordered_index
+from chanscope.session import ship_by_value
+
 # <img, blanks, src="...", then "/>" immediately: the exact tag form only.
 IMG_TAG = r'<img[ \t\r\n\f]+src="([^"]*)"/>'
-
-from chanscope.session import ship_by_value
+# The same tag with its part before the link as the group.
+IMG_START = r'(<img[ \t\r\n\f]+src=")[^"]*"/>'
 
 ship_by_value(__name__)
 
@@ -41,6 +44,40 @@ def extract_image_links(pages: DataFrame, as_of: int, html: str = "html",
                                           F.substring_index(F.col("url"), "/", -1)))
 
 
+def stored_names(links: DataFrame) -> DataFrame:
+    """Every distinct ``url`` with the name to store it under, ``stored``, which no other url has.
+
+    Of the urls with one file name, the first in byte order keeps it, and the
+    n-th gets ``n_`` in front.  They are numbered in one ordering of all urls,
+    so a name that very many share is no harder than others.
+    """
+    placed = ordered_index(links.where("url is not null").select("file_name", "url").distinct(), ["file_name", "url"])
+    first = placed.groupBy("file_name").agg(F.min("idx").alias("first"))
+    n = F.col("idx") - F.col("first") + 1
+    return placed.join(first, "file_name").select(
+        "url", F.when(n == 1, F.col("file_name")).otherwise(F.concat(n.cast("string"), F.lit("_"), "file_name")).alias("stored"))
+
+
+def offline_pages(pages: DataFrame, links: DataFrame, names: DataFrame) -> DataFrame:
+    """Pages whose exact image tags point to stored files: (``page_id``, ``html``, ``images``).
+
+    ``links`` are the pages' :func:`extract_image_links` and ``names`` their
+    :func:`stored_names`.  All other text stays as it is.
+    """
+    files = links.join(names, "url", "left").groupBy("page_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "stored"))).alias("files"))
+    # Tag i stands between texts i and i + 1.  A link that can't be stored, for lack of an address, stays.
+    cut = pages.select("page_id", F.split("html", IMG_TAG).alias("texts"), F.regexp_extract_all(
+        "html", F.lit(IMG_TAG)).alias("links"), F.regexp_extract_all("html", F.lit(IMG_START), 1).alias("starts"))
+    tags = F.transform("starts", lambda start, i: F.concat(
+        start, F.coalesce(F.get("files", i)["stored"], F.get("links", i)), F.lit('"/>'), F.get("texts", i + 1)))
+    images = F.size(F.filter(F.coalesce("files", F.array().cast("array<struct<pos:int,stored:string>>")),
+                             lambda x: x["stored"].isNotNull()))
+    return cut.join(files, "page_id", "left").select(
+        "page_id", F.concat(F.get("texts", F.lit(0)), F.array_join(tags, "")).alias("html"),
+        images.cast("bigint").alias("images"))
+
+
 Fetcher = Callable[[str], bytes]
 
 

@@ -68,6 +68,19 @@ def assign_random(df: DataFrame, targets: Sequence[str], id_col: str, seed: int)
     return df.withColumn("target", _target(targets, pick))
 
 
+def assign_rendezvous(df: DataFrame, targets: Sequence[str], id_col: str, seed: int, name: str = "target") -> DataFrame:
+    """Each row goes to the target whose seeded hash with the row's id is greatest.
+
+    A row's target depends on its id and the set of targets only.  An added
+    target takes an even share from all others, and a removed one's rows alone
+    move.
+    """
+    if not targets:
+        raise ValueError("no targets to assign to")
+    bids = [F.struct(F.xxhash64(F.lit(seed), F.lit(t), F.col(id_col)), F.lit(t).alias("target")) for t in targets]
+    return df.withColumn(name, F.array_max(F.array(*bids))["target"])
+
+
 Strategy = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -78,6 +91,7 @@ class Assigner:
         self._strategies: dict[str, Strategy] = {
             "round_robin": lambda df, t: assign_round_robin(df, t, [id_col]),
             "random": lambda df, t: assign_random(df, t, id_col, seed),
+            "rendezvous": lambda df, t: assign_rendezvous(df, t, id_col, seed),
         }
 
     def register(self, name: str, strategy: Strategy) -> "Assigner":

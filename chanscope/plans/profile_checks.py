@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanscope.functions.scalars import unicode_trim
 from chanscope.quality.rules import BUILTIN, Context
@@ -74,6 +75,29 @@ def write_profile_split(spark: SparkSession, root: str, valid_path: str,
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
+def delimited_file_checks() -> Validator:
+    """Rules for profiles that go into comma- or pipe-delimited files, over trimmed texts."""
+    return (Validator().alias("plain", "excludesall=0x2C0x7C").adapter(T.StringType(), unicode_trim)
+            .row_rule(["phone"], "earthphone", lambda get: (get("planet") == "Earth") & (
+                F.coalesce(get("phone"), F.lit("")) == ""), within="contacts"))
+
+
+DELIMITED_FILE_RULES = {
+    "first_name": "required,plain",
+    "age": "gte=0,lte=130",
+    "colour": "omitempty,plain",
+    "nickname": "omitempty,plain,alphanum|multibyte",
+    "contacts": Field("dive", each=Field(fields={"street": "required,plain"}, null_ok=True)),
+}
+
+
+def profile_error_report(spark: SparkSession, root: str) -> DataFrame:
+    """Readable errors of profiles that can't go into a delimited file as they are."""
+    v = delimited_file_checks().validate(_profiles(spark, root), DELIMITED_FILE_RULES, RULE_AS_OF)
+    return violation_rows(v, ["profile_id"]).select(
+        "profile_id", "path", "field", "tag", "actual_tag", "param", "type", "value", "message")
+
+
 def violation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Violations and affected profiles per path pattern and tag."""
     rows = profile_violations(spark, root)

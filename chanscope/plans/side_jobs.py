@@ -10,7 +10,7 @@ from chanscope.functions.maps import json_map_roundtrip
 from chanscope.operators import assets
 from chanscope.operators.filters import list_accounts as _list_accounts
 from chanscope.operators.joins import account_addresses as _account_addresses
-from chanscope.operators.sampling import Assigner, assign_random, assign_round_robin, draw
+from chanscope.operators.sampling import Assigner, assign_random, assign_rendezvous, assign_round_robin, draw
 from chanscope.operators.traffic import rate_limit, suppress_repeats
 from chanscope.sources import api_bodies, entrants
 from chanscope.sources.tables import read_table
@@ -103,6 +103,17 @@ def extract_image_links(spark: SparkSession, root: str, as_of: int = ASSET_AS_OF
     return assets.extract_image_links(read_table(spark, root, "scraped_pages"), as_of)
 
 
+def offline_pages(spark: SparkSession, root: str, as_of: int = ASSET_AS_OF) -> DataFrame:
+    """Every scraped page with its images' links replaced by the names of the stored files."""
+    pages, links = read_table(spark, root, "scraped_pages"), extract_image_links(spark, root, as_of)
+    return assets.offline_pages(pages, links, assets.stored_names(links))
+
+
+def write_download_list(spark: SparkSession, root: str, target: str, as_of: int = ASSET_AS_OF) -> None:
+    """Write each distinct image address once, with the name to store it under, to a new folder."""
+    assets.stored_names(extract_image_links(spark, root, as_of)).write.parquet(target)
+
+
 def fetch_image_assets(spark: SparkSession, root: str, fetcher=None) -> DataFrame:
     """Download every extracted image link: file name, bytes and a success flag."""
     return assets.fetch_assets(extract_image_links(spark, root), fetcher)
@@ -122,6 +133,13 @@ def assign_random_users(spark: SparkSession, root: str, seed: int = SEED) -> Dat
     return assign_random(_users(spark, root).select("user_id"), SERVERS, "user_id", seed)
 
 
+def server_expansion_plan(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Each player's server among the five, and after a sixth is added, which only takes players from the others."""
+    users = _users(spark, root).select("user_id")
+    before = assign_rendezvous(users, SERVERS, "user_id", seed, "before")
+    return assign_rendezvous(before, [*SERVERS, "srv-5"], "user_id", seed, "after")
+
+
 def by_channel(df: DataFrame, targets) -> DataFrame:
     """A caller strategy: keep each channel's players together on one server."""
     pick = F.pmod(F.coalesce(F.col("channel_id"), F.lit(0)), F.lit(len(targets)))

@@ -15,6 +15,7 @@ from chanscope.operators import risk
 from chanscope.operators.filters import active_channels as _active
 from chanscope.operators.filters import attributed_users
 from chanscope.operators.filters import first_channels as _first
+from chanscope.operators.sampling import ordered_index
 from chanscope.plans.common import REPORT_AS_OF, REPORT_MONTHS, load, players
 from chanscope.sources import sinks
 
@@ -84,6 +85,38 @@ def user_device_resumed(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_or_empty(spark, target, schema).select(*cols)
 
 
+def player_pages(users: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Every player with a ``page`` of ``size`` players in id order, from 1, and the page's ids ``first_id`` and ``last_id``.
+
+    Ids have gaps, so pages are cut by place and not by id.
+    """
+    placed = ordered_index(attributed_users(users).select("user_id").distinct(), ["user_id"]).select(
+        "user_id", (F.floor(F.col("idx") / size) + 1).alias("page"))
+    bounds = placed.groupBy("page").agg(F.min("user_id").alias("first_id"), F.max("user_id").alias("last_id"))
+    return placed.join(bounds, "page")
+
+
+def user_device_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What each page of a thousand players adds to the per-player device report."""
+    t = load(spark, root, "game_users", "play_logins")
+    rows = build_user_device(t, REPORT_MONTHS).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("unique_flag_count").alias("flags"))
+    return player_pages(t["game_users"]).join(rows, "user_id", "left").groupBy("page", "first_id", "last_id").agg(
+        F.count(F.lit(1)).alias("players"), F.coalesce(F.sum("rows"), F.lit(0)).alias("report_rows"),
+        F.coalesce(F.sum("flags"), F.lit(0)).alias("unique_flag_count"))
+
+
+def run_user_device_page(tables: dict[str, DataFrame], target: str, first_id: int, last_id: int, **options) -> DataFrame:
+    """Run the per-player job for one page; only players and logins in its id range are read.
+
+    ``options`` are those of :func:`run_user_device_job`.  A page can run again
+    alone, and all pages together leave what one full run leaves.
+    """
+    inside = F.col("user_id").between(first_id, last_id)
+    return run_user_device_job(tables | {n: tables[n].where(inside) for n in ("game_users", "play_logins")}, target,
+                               **options)
+
+
 def user_device_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Written, failed and total rows per month of one per-user profile run."""
     from chanscope.session import scratch_path
@@ -291,3 +324,12 @@ FROM game_users u JOIN play_logins l ON l.user_id = u.user_id AND l.login_time >
 WHERE u.reg_time IS NOT NULL
 GROUP BY u.user_id, u.reg_time
 """
+
+USER_DEVICE_PAGES_SQL = f"""
+WITH placed AS (SELECT user_id, (ROW_NUMBER() OVER (ORDER BY user_id) - 1) // 1000 + 1 AS page FROM game_users
+                WHERE user_id IS NOT NULL AND channel_id IS NOT NULL),
+report AS ({USER_DEVICE_REPORT_SQL})
+SELECT page, min(p.user_id), max(p.user_id), count(DISTINCT p.user_id), count(r.user_id),
+       CAST(coalesce(sum(unique_flag_count), 0) AS BIGINT)
+FROM placed p LEFT JOIN report r ON r.user_id = p.user_id GROUP BY page
+"""

@@ -39,9 +39,9 @@ HSL_RE = _anchored(r"hsl\(" + BLANK + HUE + BLANK + "," + _list(PERCENT + "%", 2
 HSLA_RE = _anchored(r"hsla\(" + BLANK + HUE + BLANK + "," + _list(PERCENT + "%", 2) + "," +
                     BLANK + ALPHA + BLANK + r"\)")
 
-BASE64_RE = _anchored(r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=|"
-                      r"[A-Za-z0-9+/]{4})")
-DATAURI_HEAD_RE = r"\Adata:[^\n]+/(?s:.+);base64\z"
+BASE64_CHARS_RE = r"\A[A-Za-z0-9+/]*+={0,2}\z"
+# What stands between "data:" and ";base64": the first '/' but the first character divides it.
+MEDIA_TYPE_RE = r"\A[^\n][^/\n]*+/(?s:.)"
 
 _U = "[0-9a-f]"
 UUID_RE = _anchored(f"{_U}{{8}}-{_U}{{4}}-{_U}{{4}}-{_U}{{4}}-{_U}{{12}}")
@@ -85,14 +85,12 @@ MAC_RE = _anchored("|".join(
 
 PORT_RE = r"[0-9]{1,5}"
 
-# E-mail characters.  "Wide" ones are the code points U+00A0-U+D7FF, U+F900-U+FDCF and
-# U+FDF0-U+FFEF.  Every repetition is possessive, so that long texts need no stack.
-WIDE = r"\x{00A0}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFEF}"
+# E-mail addresses take any character outside ASCII.  Repetitions are possessive, so that long texts need no stack.
+WIDE = r"\x{80}-\x{10FFFF}"
 EMAIL_WORDS_RE = r"\A[a-zA-Z0-9!#$%&'*+\-/=?^_`{|}~." + WIDE + r"]++\z"
 EMAIL_BAD_DOTS_RE = r"\A\.|\.\.|\.\z"
-EMAIL_QUOTED_RE = (r'\A"(?:(?:(?:[ \t]*+\r\n)?[ \t]++)?'
-                   r"(?:[\x01-\x08\x0B\x0C\x0E-\x1F\x21\x23-\x5B\x5D-\x7F" + WIDE + "]"
-                   r"|\\[\x01-\x09\x0B-\x7F" + WIDE + r']))*+(?:(?:[ \t]*+\r\n)?[ \t]++)?"\z')
+EMAIL_ESCAPE_RE = r"\\[^\r\n]"
+EMAIL_QUOTED_RE = r'\A"[^"\\\x00-\x08\x0A-\x1F\x7F]*+"\z'
 HOST_CHARS_RE = r"\A[a-zA-Z0-9" + WIDE + r"][a-zA-Z0-9\-._~" + WIDE + r"]*+\z"
 HOST_LAST_RE = "[a-zA-Z" + WIDE + r"]\z"
 HOST_SPLIT_RE = "[a-zA-Z0-9" + WIDE + r"]\.[a-zA-Z" + WIDE + "]"

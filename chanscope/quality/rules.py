@@ -174,15 +174,16 @@ def multibyte(_: str | None = None) -> RuleFn:
 
 def base64(_: str | None = None) -> RuleFn:
     """Non-empty, padded, standard-alphabet base64."""
-    return lambda c, t, ctx: c.rlike(P.BASE64_RE)
+    return lambda c, t, ctx: (c != "") & (F.length(c) % 4 == 0) & c.rlike(P.BASE64_CHARS_RE)
 
 
 def datauri(_: str | None = None) -> RuleFn:
     """``data:<type>/<subtype>;base64,`` followed by valid base64."""
     def fn(c: Column, t: T.DataType, ctx: Context) -> Column:
         head = F.substring_index(c, ",", 1)
-        tail = F.regexp_extract(c, r"\A[^,]*,((?s:.*))\z", 1)
-        return c.contains(",") & head.rlike(P.DATAURI_HEAD_RE) & tail.rlike(P.BASE64_RE)
+        media_type = F.substr(head, F.lit(6), F.length(head) - len("data:;base64"))
+        return (c.contains(",") & head.startswith("data:") & head.endswith(";base64") & media_type.rlike(P.MEDIA_TYPE_RE)
+                & base64()(F.substr(c, F.length(head) + 2), t, ctx))
     return fn
 
 
@@ -354,7 +355,9 @@ def email(_: str | None = None) -> RuleFn:
         host = F.regexp_replace(F.substring_index(c, "@", -1), r"\.\z", "")
         local = F.substr(c, F.lit(1), F.length(c) - F.length(F.substring_index(c, "@", -1)) - 1)
         words = local.rlike(P.EMAIL_WORDS_RE) & ~local.rlike(P.EMAIL_BAD_DOTS_RE)
-        return (c.contains("@") & (words | local.rlike(P.EMAIL_QUOTED_RE)) & host.rlike(P.HOST_CHARS_RE)
+        # An escaped character may be anything, so only the others are left to check.
+        quoted = F.regexp_replace(local, P.EMAIL_ESCAPE_RE, "").rlike(P.EMAIL_QUOTED_RE)
+        return (c.contains("@") & (words | quoted) & host.rlike(P.HOST_CHARS_RE)
                 & host.rlike(P.HOST_LAST_RE) & host.rlike(P.HOST_SPLIT_RE))
     return fn
 

@@ -16,7 +16,7 @@ fails the first rule unless that is ``omitempty``/``omitnil``.  Markers:
 
 In a parameter, ``0x2C`` stands for a comma and ``0x7C`` for a pipe.
 
-Violations are an ``array<struct<path, tag, actual_tag, param, value>>``
+Violations are an ``array<struct<path, tag, actual_tag, param, value, type>>``
 column in rule-set order, with list elements in index order and paths such
 as ``contacts[1].city``.  Everything is a native Spark expression: CASE
 chains per field, ``transform`` over lists, ``concat`` of the results.
@@ -38,7 +38,7 @@ MARKERS = {"omitempty", "omitnil", "exists", "dive", "structonly", "nostructleve
 RESERVED = MARKERS | {"required", "isdefault"}
 
 VIOLATION = T.StructType([T.StructField(n, T.StringType(), True)
-                          for n in ("path", "tag", "actual_tag", "param", "value")])
+                          for n in ("path", "tag", "actual_tag", "param", "value", "type")])
 VIOLATIONS = T.ArrayType(VIOLATION)
 
 
@@ -70,6 +70,19 @@ class RuleError(ValueError):
     """A rule name or rule set is not acceptable."""
 
 
+def _text(c: Column, t: T.DataType) -> Column:
+    """A value as it is reported."""
+    if is_string(t):
+        return c
+    return F.to_json(c) if isinstance(t, (T.StructType, T.ArrayType, T.MapType)) else c.cast("string")
+
+
+def _violation(path: Column, tag: Column, actual_tag: Column, param: Column, value: Column, t: T.DataType) -> Column:
+    kind = t.typeName() if isinstance(t, (T.StructType, T.ArrayType, T.MapType)) else t.simpleString()
+    return F.struct(path.alias("path"), tag.alias("tag"), actual_tag.alias("actual_tag"), param.alias("param"),
+                    value.alias("value"), F.lit(kind).alias("type"))
+
+
 def _as_field(spec: "str | Field") -> Field:
     return spec if isinstance(spec, Field) else Field(rules=spec)
 
@@ -118,11 +131,15 @@ class Validator:
     def adapter(self, target: str | T.DataType, fn: Callable[[Column], Column]) -> "Validator":
         """Convert a field's value, or all values of a type, before checks; the data is not changed.
 
-        An adapter for a field's path goes before one for its type.
+        An adapter for a field's path goes before one for its type.  Row rules
+        and reported values get converted values too.
         """
         self._adapters[target] = fn
         return self
 
+    def _adapted(self, c: Column, t: T.DataType, dotted: str) -> Column:
+        return self._adapters.get(dotted, self._adapters.get(t, lambda value: value))(c)
+
     # -- parsing --------------------------------------------------------------------
     def _parse(self, rules: str) -> list[Step]:
         steps: list[Step] = []
@@ -198,7 +215,7 @@ class Validator:
 
     def _walk(self, c: Column, t: T.DataType, path: Column, dotted: str, spec: Field,
               sibling: Callable[[str], tuple[Column, T.DataType]], root_ctx) -> Column:
-        c = self._adapters.get(dotted, self._adapters.get(t, lambda value: value))(c)
+        c = self._adapted(c, t, dotted)
         steps = self._parse(spec.rules)
         kinds = {s.kind for s in steps}
         if "-" in kinds:
@@ -208,12 +225,7 @@ class Validator:
         if "dive" in kinds:
             before = steps[: [s.kind for s in steps].index("dive")]
         failure = self._chain(before, c, t, ctx)
-        value = c if is_string(t) else (
-            F.to_json(c) if isinstance(t, (T.StructType, T.ArrayType, T.MapType))
-            else c.cast("string"))
-        own = F.array(F.struct(path.alias("path"), failure["tag"].alias("tag"),
-                               failure["actual_tag"].alias("actual_tag"),
-                               failure["param"].alias("param"), value.alias("value")))
+        own = F.array(_violation(path, failure["tag"], failure["actual_tag"], failure["param"], _text(c, t), t))
         children = None
         if isinstance(t, T.StructType) and spec.fields and not (
                 kinds & {"structonly", "nostructlevel"}):
@@ -223,8 +235,9 @@ class Validator:
         empty = F.array().cast(VIOLATIONS)
         if isinstance(t, T.StructType) and "nostructlevel" not in kinds and any(
                 within == dotted for within, *_ in self._row_rules):
-            children = self._with_row_rules(empty if children is None else children, dotted, c.getField,
-                                            lambda p: F.concat(path, F.lit("." + p)))
+            children = self._with_row_rules(
+                empty if children is None else children, dotted, lambda p: (c.getField(p), t[p].dataType),
+                lambda p: F.concat(path, F.lit("." + p)))
         out = F.when(failure.isNotNull(), own)
         if children is not None:
             out = out.when(c.isNull(), empty).otherwise(children)
@@ -261,27 +274,28 @@ class Validator:
 
     def _element(self, e, et, path, dotted, each: Field, root_ctx) -> Column:
         if isinstance(et, T.StructType) and each.fields:
-            missing = F.array(F.struct(path.alias("path"), F.lit("required").alias("tag"),
-                                       F.lit("required").alias("actual_tag"),
-                                       F.lit("").alias("param"),
-                                       F.lit(None).cast("string").alias("value")))
+            missing = F.array(_violation(path, F.lit("required"), F.lit("required"), F.lit(""),
+                                         F.lit(None).cast("string"), et))
             inner = self._walk(e, et, path, dotted, each, lambda n: (e.getField(n), et[n].dataType),
                                root_ctx)
             return F.when(e.isNull(), F.array().cast(VIOLATIONS) if each.null_ok else missing).otherwise(inner)
         return self._walk(e, et, path, dotted, each, lambda n: (F.lit(None), et), root_ctx)
 
-    def _with_row_rules(self, v: Column, within: str, get: Callable[[str], Column],
+    def _with_row_rules(self, v: Column, within: str, find: Callable[[str], tuple[Column, T.DataType]],
                         full: Callable[[str], Column]) -> Column:
         """Violations ``v`` after the row rules of one struct, or of the row itself."""
+        def get(name: str) -> Column:
+            c, t = find(name)
+            return self._adapted(c, t, f"{within}.{name}" if within else name)
+
         for where, paths, tag, fails in self._row_rules:
             if where != within:
                 continue
             at = F.array(*[full(p) for p in paths])
-            rr = F.transform(at, lambda p: F.struct(
-                p.alias("path"), F.lit(tag).alias("tag"), F.lit(tag).alias("actual_tag"), F.lit("").alias("param"),
-                F.lit(None).cast("string").alias("value")))
+            failed = F.array(*[_violation(full(p), F.lit(tag), F.lit(tag), F.lit(""), _text(get(p), find(p)[1]), find(p)[1])
+                               for p in paths])
             v = F.when(F.coalesce(fails(get), F.lit(False)), F.concat(
-                F.filter(v, lambda x: ~F.array_contains(at, x["path"])), rr)).otherwise(v)
+                F.filter(v, lambda x: ~F.array_contains(at, x["path"])), failed)).otherwise(v)
         return v
 
     def violations_column(self, df: DataFrame, ruleset: Mapping[str, "str | Field"],
@@ -306,7 +320,7 @@ class Validator:
                                     _as_field(spec), top, root_ctx))
         v = F.concat(*parts) if parts else F.array().cast(VIOLATIONS)
         v = F.filter(v, lambda x: x["tag"].isNotNull())
-        return self._with_row_rules(v, "", F.col, F.lit)
+        return self._with_row_rules(v, "", lambda p: resolve_path(schema, p), F.lit)
 
     def validate(self, df: DataFrame, ruleset: Mapping[str, "str | Field"],
                  as_of: datetime | None = None, only: list[str] | None = None,
@@ -398,15 +412,16 @@ def first_failure(df: DataFrame, col: str, rules: str, validator: Validator | No
 
 def violation_rows(df: DataFrame, id_cols: list[str], col: str = "violations",
                    names: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per violation: ids, path, field (last name segment), tag, param, value.
+    """One row per violation: ids, path, field (last name segment), tags, param, value, type and message.
 
     ``names`` maps field names to display names; with it, ``display_field``
     and ``display_path`` (every path segment renamed) are added.
     """
     exploded = df.select(*id_cols, F.inline(F.col(col)))
     field_name = F.regexp_extract(F.col("path"), r"([^.\[\]]+)(?:\[\d+\])*\z", 1)
-    out = exploded.select(*id_cols, "path", field_name.alias("field"), "tag", "actual_tag",
-                          "param", "value")
+    out = exploded.select(*id_cols, "path", field_name.alias("field"), "tag", "actual_tag", "param", "value", "type")
+    out = out.withColumn("message", F.format_string(
+        "Key: '%s' Error:Field validation for '%s' failed on the '%s' tag", "path", "field", "tag"))
     if names:
         lookup = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
 

@@ -7,7 +7,10 @@ split off as a reject instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.functions.periods import epoch_seconds
@@ -17,6 +20,22 @@ from chanscope.operators.sampling import ordered_index
 REGISTER_REJECT_CODE = 1001
 
 
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Parse JSON objects that repeat a key, whose last value counts.
+
+    Spark reads the setting when a parsing column joins a table, so only
+    tables made inside are affected.
+    """
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def _kind(v: Column) -> Column:
     """Top-level JSON kind of a variant: ARRAY, OBJECT, STRING, BIGINT, VOID..."""
     return F.regexp_extract(F.schema_of_variant(v), r"\A([A-Z]+)", 1)
@@ -47,7 +66,8 @@ def json_records(df: DataFrame, col: str, fields: list[str],
     listed fields as strings (NULL when missing or not a string).  Bodies
     that are not a JSON array come back as rejects.
     """
-    parsed = df.select(*keep, _whole_json(col).alias("v"))
+    with _repeated_keys_allowed(df.sparkSession):
+        parsed = df.select(*keep, _whole_json(col).alias("v"))
     ok = F.coalesce(_kind(F.col("v")) == F.lit("ARRAY"), F.lit(False))
     rejects = parsed.filter(~ok).select(*keep, F.lit("body is not a JSON array")
                                         .alias("reason"))
@@ -76,6 +96,23 @@ def channel_feed_records(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def channel_changes(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Changes of the channel list from ``channel_list`` bodies, and refused entries with their ``error``.
+
+    Unlike :func:`channel_feed_records`, an entry whose id or flags aren't
+    whole numbers that fit their column is refused.
+    """
+    feed = payloads.where("endpoint = 'channel_list'")
+    types = {"channel_id": "bigint", "status": "int", "channel_is_delete": "int"}
+    raw, _ = json_records(feed, "body", [*types, "channel_name"], keep=("payload_id", "received_at"))
+    entries = raw.select("payload_id", "pos", "received_at", "channel_name", *[
+        F.when(F.col(c).rlike(r"\A[+-]?[0-9]+\z"), F.col(c).try_cast(t)).alias(c) for c, t in types.items()])
+    error = F.concat_ws("; ", *[F.when(F.col(c).isNull(), F.lit(f"{c} is no whole number of type {t}"))
+                                for c, t in types.items()])
+    return entries.where(error == ""), entries.where(error != "").select(
+        "payload_id", "pos", "received_at", error.alias("error"))
+
+
 def register_accounts(payloads: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New accounts from ``register`` bodies, and rejects with code 1001.
 
@@ -84,8 +121,9 @@ def register_accounts(payloads: DataFrame, accounts: DataFrame) -> tuple[DataFra
     then payload id, get ids after the current greatest account id.  The
     password is never kept.
     """
-    reg = payloads.filter(F.col("endpoint") == F.lit("register")).select(
-        "payload_id", "received_at", _whole_json("body").alias("v"))
+    with _repeated_keys_allowed(payloads.sparkSession):
+        reg = payloads.filter(F.col("endpoint") == F.lit("register")).select(
+            "payload_id", "received_at", _whole_json("body").alias("v"))
 
     def fine(key: str) -> Column:
         k = _kind(F.try_variant_get("v", f"$.{key}", "variant"))

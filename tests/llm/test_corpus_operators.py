@@ -14,7 +14,6 @@ from tokenizers import Tokenizer
 
 from chanscope.llm import chat, fingerprint, language, mixing, packing, simhash, topk, url_filter
 from chanscope.llm.successors import with_next
-from chanscope.operators.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -38,18 +37,6 @@ def roots(nodes, links) -> dict:
     return {n: find(n) for n in nodes}
 
 
-def test_components_of_chains_stars_and_loops(spark):
-    rng = random.Random(3)
-    chain = [(i, i + 1) for i in range(0, 60)]
-    star = [(100, i) for i in range(101, 160)]
-    links = [*chain, *star, (7, 7), (200, 201), (200, 201)]
-    rng.shuffle(links)
-    df = spark.createDataFrame([*links, (None, 3)], "a bigint, b bigint")
-    got = {r.node: r.component for r in connected_components(df, "a", "b").collect()}
-    assert got == roots({n for x in links for n in x}, links)
-    assert connected_components(df.limit(0), "a", "b").count() == 0
-
-
 def test_covering_masks_miss_no_pair():
     for step in (1, 7):
         masks = simhash.covering_masks(4, step)

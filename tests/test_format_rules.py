@@ -206,9 +206,10 @@ def _verdicts(spark, field, rules, values):
 
 def test_email_examples(spark):
     good = ["a@example.test", "A.B+c@sub.example.test", "x@example.test.", "名@例子.测试",
-            '"a b"@example.test', "a@b-c.test"]
+            '"a b"@example.test', "a@b-c.test", r'"say \"hi\""@example.test', '""@example.test', "ü@exämple.test"]
     bad = ["a@example", "a@@example.test", "a@example.1", "a.@example.test", "@example.test",
-           "a@-b.test", "a b@example.test", "", "a@example..test"]
+           "a@-b.test", "a b@example.test", "", "a@example..test", '"a"b"@example.test', '"a\\"@example.test',
+           '"a\nb"@example.test']
     got = _verdicts(spark, "email", ["email"], good + bad)
     assert all(got[v]["email"] for v in good), [v for v in good if not got[v]["email"]]
     assert not any(got[v]["email"] for v in bad), [v for v in bad if got[v]["email"]]
@@ -217,7 +218,7 @@ def test_email_examples(spark):
 def test_uri_and_url_examples(spark):
     cases = {
         "https://host.test/a b": (True, True), "/abs/path": (True, False),
-        "mailto:x@example.test": (True, True), "irc://#chan@net.test": (True, True),
+        "tel:+49-30-1234": (True, True), "ftp://#top@files.test": (True, True),
         "http://h.test/p#frag ment": (True, True), "./rel": (False, False), "": (False, False),
         "http://bad host.test/": (False, False), "http://h.test:80x/": (False, False),
         "http://h.test/%zz": (False, False), "http://h.test/a\tb": (False, False),
