@@ -11,6 +11,7 @@ filters on raw epoch columns push down to the Parquet scan.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from zoneinfo import ZoneInfo
@@ -56,6 +57,11 @@ def current_month(tz: str = "UTC", as_of: int | None = None) -> str:
     return (datetime.now(zone) if as_of is None else datetime.fromtimestamp(as_of, zone)).strftime("%Y-%m")
 
 
+def months_or_current(months: Sequence[str] | None, tz: str) -> list[str]:
+    """The given months, or the current one of ``tz`` where none are given."""
+    return [current_month(tz)] if months is None else list(months)
+
+
 def month_before(month: str) -> str:
     """The label of the month before."""
     y, m = parse_month(month)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.functions.periods import month_windows, with_months
+from chanscope.functions.periods import month_windows, months_or_current, with_months
 from chanscope.operators import kpis
 from chanscope.operators.filters import attributed_users, report_channels
 from chanscope.operators.joins import fill_metrics
@@ -177,14 +177,18 @@ LEFT JOIN act ON act.channel_id = c.channel_id AND act.date = m.date
 """
 
 
-def run_channel_month_job(tables: dict[str, DataFrame], target: str, months: Sequence[str],
+def run_channel_month_job(tables: dict[str, DataFrame], target: str, months: Sequence[str] | None = None,
                           start_day: int = 1, tz: str = "UTC", channel_id: int | None = None,
-                          limit: int | None = None) -> DataFrame:
-    """Compute the KPI report and upsert it into ``target``; returns the run summary."""
+                          limit: int | None = None, rejects: str | None = None) -> DataFrame:
+    """Compute the KPI report and upsert it into ``target``; returns the run summary.
+
+    Without ``months``, the current month of ``tz`` is reported.  Rows that
+    can't be written go to ``rejects``, if given, with their error.
+    """
     from chanscope.sources import sinks
 
-    report = build_channel_month(tables, months, start_day, tz, channel_id, limit)
-    return sinks.upsert(report, target, KEY, update_cols=list(METRICS))
+    report = build_channel_month(tables, months_or_current(months, tz), start_day, tz, channel_id, limit)
+    return sinks.upsert(report, target, KEY, update_cols=list(METRICS), rejects=rejects)
 
 
 def channel_month_run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +209,7 @@ def report_table(root: str, start_day: int) -> str:
     return f"{root}/channel_month" if start_day == 1 else f"{root}/channel_month_day{start_day}"
 
 
-def run_offset_reports(tables: dict[str, DataFrame], out_root: str, months: Sequence[str],
+def run_offset_reports(tables: dict[str, DataFrame], out_root: str, months: Sequence[str] | None = None,
                        start_days: Sequence[int] = (1, 7, 10), tz: str = "UTC",
                        channel_id: int | None = None,
                        limit: int | None = None) -> dict[int, DataFrame]:

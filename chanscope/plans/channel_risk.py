@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanscope.functions.periods import date_time_of, month_windows, with_months
+from chanscope.functions.periods import date_time_of, month_windows, months_or_current, with_months
 from chanscope.functions.scalars import cents_to_amount
 from chanscope.operators import risk
 from chanscope.operators.filters import attributed_users, drop_all_zero, report_channels
@@ -153,26 +153,29 @@ def channel_shared_revenue(spark: SparkSession, root: str, months: Sequence[str]
 
 
 def run_channel_risk_job(tables: dict[str, DataFrame], out_root: str,
-                         months: Sequence[str] = REPORT_MONTHS, tz: str = "UTC",
-                         channel_id: int | None = None,
-                         limit: int | None = None) -> dict[str, DataFrame]:
-    """Write one run of the risk job under ``out_root``.
+                         months: Sequence[str] | None = None, tz: str = "UTC",
+                         channel_id: int | None = None, limit: int | None = None,
+                         failed: str | None = None) -> dict[str, DataFrame]:
+    """Write one run of the risk job under ``out_root``, by default for the current month of ``tz``.
 
     ``channel_risk`` is upserted (all-zero rows are never written, so an
     older non-zero row survives); member tables are insert-only.  Returns
-    the run summary and the rejected channels.
+    the run summary and the rejected channels.  Report rows that can't be
+    written go to ``failed``, if given, with their error.
     """
+    months = months_or_current(months, tz)
     windows = month_windows(list(months), 1, tz)
     _, players = _covered(tables, channel_id, limit)
     pairs, staged = stage(risk.identifier_users(tables["play_logins"], players, windows), "risk-identifiers")
     report = build_channel_risk(tables, months, tz, channel_id, limit, pairs)
-    summary = sinks.upsert(report, f"{out_root}/channel_risk", KEY, update_cols=COUNTS)
+    summary = sinks.upsert(report, f"{out_root}/channel_risk", KEY, update_cols=COUNTS, rejects=failed)
     for col, name in (("unique_flag", "shared_device_users"), ("ip", "shared_ip_users")):
         members = risk.members_from(pairs, col, MIN_USERS[col])
         members = members.select("channel_id", "date",
                                  date_time_of(F.col("date"), windows).alias("date_time"),
                                  "user_id", "username", col)
-        sinks.insert_missing(members, f"{out_root}/{name}", ["channel_id", "user_id", col, "date"])
+        sinks.insert_missing(members, f"{out_root}/{name}", ["channel_id", "user_id", col, "date"],
+                             partitions=months)
     discard(tables["play_logins"].sparkSession, staged)
     rejects = _without_users(report_channels(tables["channels"], channel_id, limit),
                              tables["game_users"])
@@ -189,7 +192,7 @@ def channel_risk_run_summary(spark: SparkSession, root: str) -> DataFrame:
     from chanscope.session import scratch_path
 
     t = load(spark, root, "channels", "game_users", "play_logins", "game_roles")
-    return run_channel_risk_job(t, scratch_path(spark, "risk-run"))["summary"]
+    return run_channel_risk_job(t, scratch_path(spark, "risk-run"), REPORT_MONTHS)["summary"]
 
 
 def risk_members_after_rerun(spark: SparkSession, root: str) -> DataFrame:
@@ -207,8 +210,8 @@ def risk_members_after_rerun(spark: SparkSession, root: str) -> DataFrame:
     # 1593561600 is 2020-07-01 00:00:00 UTC.
     early["play_logins"] = t["play_logins"].filter(
         F.col("ingest_time") < F.timestamp_seconds(F.lit(1593561600)))
-    run_channel_risk_job(early, out_root)
-    run_channel_risk_job(t, out_root)
+    run_channel_risk_job(early, out_root, REPORT_MONTHS)
+    run_channel_risk_job(t, out_root, REPORT_MONTHS)
     base = "channel_id bigint, date string, date_time bigint, user_id bigint, username string"
     parts = [sinks.read_or_empty(spark, f"{out_root}/{name}", f"{base}, {col} string")
              .select("channel_id", "date", "date_time", "user_id", "username",
@@ -232,8 +235,8 @@ def channel_risk_rerun_late_logins(spark: SparkSession, root: str) -> DataFrame:
     # 1593561600 is 2020-07-01 00:00:00 UTC.
     early["play_logins"] = t["play_logins"].filter(
         F.col("ingest_time") < F.timestamp_seconds(F.lit(1593561600)))
-    run_channel_risk_job(early, out_root)
-    run_channel_risk_job(t, out_root)
+    run_channel_risk_job(early, out_root, REPORT_MONTHS)
+    run_channel_risk_job(t, out_root, REPORT_MONTHS)
     schema = "channel_id bigint, date string, date_time bigint, " + ", ".join(
         f"{c} bigint" for c in COUNTS)
     return sinks.read_or_empty(spark, f"{out_root}/channel_risk", schema).select(

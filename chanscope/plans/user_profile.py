@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chanscope.functions.periods import date_time_of, month_windows, with_months
+from chanscope.functions.periods import date_time_of, month_windows, months_or_current, with_months
 from chanscope.functions.scalars import format_duration
 from chanscope.operators import identifiers as ident
 from chanscope.operators import risk
@@ -44,20 +44,24 @@ def user_device_report(spark: SparkSession, root: str, months: Sequence[str] = R
 
 
 def run_user_device_job(tables: dict[str, DataFrame], target: str,
-                        months: Sequence[str] = REPORT_MONTHS, tz: str = "UTC",
-                        as_of: int = REPORT_AS_OF, after_user_id: int | None = None) -> DataFrame:
+                        months: Sequence[str] | None = None, tz: str = "UTC",
+                        as_of: int = REPORT_AS_OF, after_user_id: int | None = None,
+                        rejects: str | None = None) -> DataFrame:
     """Upsert the per-user profile into ``target``; resume after a player id if given.
 
+    Without ``months``, the current month of ``tz`` is reported.  Rows that
+    can't be written go to ``rejects``, if given, with their error.
+
     Resuming only narrows the players processed, so a run split at any
     player id leaves the same final table as one full run.
     """
     t = dict(tables)
     if after_user_id is not None:
         t["game_users"] = t["game_users"].filter(F.col("user_id") > F.lit(after_user_id))
-    return sinks.upsert(build_user_device(t, months, tz, as_of), target,
+    return sinks.upsert(build_user_device(t, months_or_current(months, tz), tz, as_of), target,
                         ["channel_id", "user_id", "date"],
                         update_cols=["same_unique_flag_count", "unique_flag_count",
-                                     "update_time"])
+                                     "update_time"], rejects=rejects)
 
 
 def user_device_resumed(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +80,8 @@ def user_device_resumed(spark: SparkSession, root: str) -> DataFrame:
     if cut is not None:
         first = dict(t)
         first["game_users"] = t["game_users"].filter(F.col("user_id") <= F.lit(cut))
-        run_user_device_job(first, target)
-    run_user_device_job(t, target, after_user_id=cut)
+        run_user_device_job(first, target, REPORT_MONTHS)
+    run_user_device_job(t, target, REPORT_MONTHS, after_user_id=cut)
     cols = ["channel_id", "date", "date_time", "user_id", "same_unique_flag_count",
             "unique_flag_count", "update_time"]
     schema = ("channel_id bigint, date string, date_time bigint, user_id bigint, "
@@ -122,7 +126,7 @@ def user_device_run_summary(spark: SparkSession, root: str) -> DataFrame:
     from chanscope.session import scratch_path
 
     t = load(spark, root, "game_users", "play_logins")
-    return run_user_device_job(t, scratch_path(spark, "user-device-run"))
+    return run_user_device_job(t, scratch_path(spark, "user-device-run"), REPORT_MONTHS)
 
 
 def user_identifiers(spark: SparkSession, root: str, months: Sequence[str] = REPORT_MONTHS,

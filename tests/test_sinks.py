@@ -1,14 +1,16 @@
 """Report tables: upserts, insert-only members, reruns and resumed runs."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from chanscope.functions.periods import month_range
+from chanscope.functions.periods import current_month, month_range
 from chanscope.plans import channel_month as cm
 from chanscope.plans import channel_risk as cr
 from chanscope.plans import user_profile as up
-from chanscope.plans.common import load
-from chanscope.session import scratch_path
+from chanscope.plans.common import REPORT_MONTHS, load
+from chanscope.session import scratch_path, workspace
 from chanscope.sources import entrants, sinks
 
 
@@ -88,9 +90,9 @@ def test_risk_rerun_laws(spark, small_root):
 def test_member_tables_are_insert_only(spark, root):
     t = load(spark, root, "channels", "game_users", "play_logins", "game_roles")
     out = scratch_path(spark, "members-test")
-    cr.run_channel_risk_job(t, out)
+    cr.run_channel_risk_job(t, out, REPORT_MONTHS)
     first = _rows(spark.read.parquet(f"{out}/shared_ip_users"))
-    cr.run_channel_risk_job(t, out)
+    cr.run_channel_risk_job(t, out, REPORT_MONTHS)
     assert _rows(spark.read.parquet(f"{out}/shared_ip_users")) == first
     assert len(first) == cr.shared_ip_users(spark, root).count() > 0
 
@@ -102,8 +104,8 @@ def test_user_device_resume(spark, small_root):
     target = scratch_path(spark, "resume-test")
     first = dict(t)
     first["game_users"] = t["game_users"].filter(F.col("user_id") <= cut)
-    up.run_user_device_job(first, target)
-    up.run_user_device_job(t, target, after_user_id=cut)
+    up.run_user_device_job(first, target, REPORT_MONTHS)
+    up.run_user_device_job(t, target, REPORT_MONTHS, after_user_id=cut)
     full = up.build_user_device(t, up.REPORT_MONTHS)
     cols = full.columns
     assert _rows(spark.read.parquet(target), cols) == _rows(full, cols)
@@ -154,3 +156,22 @@ def test_entrant_pool_grows_by_lists_and_shrinks_by_draws(spark):
     assert won.count() == 2
     assert sorted(_rows(won, keys) + _rows(spark.read.parquet(f"{base}/left"), keys)) == _rows(
         spark.read.parquet(f"{base}/pool"), keys)
+
+
+def test_jobs_without_months_report_the_current_one(spark, small_root, tmp_path):
+    t = load(spark, small_root, "channels", "game_users", "game_payments", "game_roles", "play_logins")
+    before = current_month("Asia/Shanghai")
+    summary = cm.run_channel_month_job(t, str(tmp_path / "kpi"), tz="Asia/Shanghai").collect()
+    assert {r["date"] for r in summary} - {None} <= {before, current_month("Asia/Shanghai")}
+    assert spark.read.parquet(str(tmp_path / "kpi")).count() == summary[-1]["written"] > 0
+
+
+def test_upsert_leaves_no_staged_rows(spark, tmp_path):
+    folder = os.path.join(workspace(spark), "chanscope")
+    os.makedirs(folder, exist_ok=True)
+    before = set(os.listdir(folder))
+    rows = spark.createDataFrame([(1, "2020-01"), (None, "2020-01")], "id int, date string")
+    for _ in range(2):
+        summary = sinks.upsert(rows, str(tmp_path / "t"), ["id", "date"], rejects=str(tmp_path / "bad"))
+    assert set(os.listdir(folder)) == before
+    assert [tuple(r) for r in summary.collect()] == [("2020-01", 1, 1, 2), (None, 1, 1, 2)]

@@ -13,7 +13,7 @@ from chanscope.operators.assets import extract_image_links, offline_pages, store
 from chanscope.operators.sampling import assign_rendezvous
 from chanscope.plans import channel_feed, lottery, side_jobs
 from chanscope.plans import user_profile as up
-from chanscope.plans.common import load
+from chanscope.plans.common import REPORT_MONTHS, load
 from chanscope.sources import sinks
 from chanscope.sources.api_bodies import json_records
 from chanscope.sources.tables import read_table
@@ -136,7 +136,7 @@ def test_paged_run_equals_one_run(spark, small_root, tmp_path):
     pages = up.player_pages(t["game_users"], 40).select("page", "first_id", "last_id").distinct().orderBy("page").collect()
     assert len(pages) > 1
     for page in [*pages, pages[0]]:
-        up.run_user_device_page(t, target, page["first_id"], page["last_id"])
+        up.run_user_device_page(t, target, page["first_id"], page["last_id"], months=REPORT_MONTHS)
     want = up.user_device_report(spark, small_root)
     got = spark.read.parquet(target).select(want.columns)
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
