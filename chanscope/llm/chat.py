@@ -61,8 +61,8 @@ def format_conversations(logs: DataFrame, id_col: str = "conv_id", turn_col: str
                          role_col: str = "role", text_col: str = "text") -> DataFrame:
     """One row per maximal conversation: its id, ``turns``, ``copies`` and rendered ``text``.
 
-    Turns go by number (NULL first), then role and text.  Repeated rows count
-    once.  A NULL role is rendered as ``unknown`` and a NULL text as an empty
+    Turns go by number (NULL first), then role, and those that share both by a
+    hash of their text.  Repeated rows count once.  A NULL role is rendered as ``unknown`` and a NULL text as an empty
     turn.  Rows without a conversation id belong to no conversation and are
     left out.
     """
@@ -70,6 +70,6 @@ def format_conversations(logs: DataFrame, id_col: str = "conv_id", turn_col: str
                         F.col(text_col).alias("text")).where("conv is not null")
     kept = maximal_conversations(turns)
     rendered = turns.join(kept.select("conv"), "conv", "left_semi").groupBy("conv").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))),
+        F.array_join(F.transform(F.array_sort(F.collect_set(F.struct("turn", "role", _salted(0, "text"), "text"))),
                                  lambda t: render(t["role"], t["text"])), "").alias("text"))
     return kept.join(rendered, "conv").select(F.col("conv").alias(id_col), "turns", "copies", "text")

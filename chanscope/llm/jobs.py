@@ -1,8 +1,8 @@
 """Jobs over the corpus tables: each reads a folder of tables and returns a report.
 
 Tables: ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url),
-``embeddings`` (vec_id, embedding, label), ``benchmark`` (item_id, text) and
-``conversations`` (conv_id, turn, role, text).
+``embeddings`` (vec_id, embedding, label), ``benchmark`` (item_id, text),
+``conversations`` (conv_id, turn, role, text) and ``settings_files`` (path, body).
 """
 
 from __future__ import annotations
@@ -44,6 +44,21 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
     return _span_report(found, ("assign", "access", "hex"))
 
 
+def secret_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Recall and precision of the secret scan on settings files with planted secrets, per file type.
+
+    A planted secret is a run of letters, digits, ``_`` and ``-`` that ends in
+    the first hex digits of its own MD5 sum, which the scan doesn't know.
+    """
+    files = spark.read.parquet(f"{root}/settings_files.parquet")
+    kind = F.lower(F.regexp_extract("path", r"\.([^.]*)\z", 1))
+    counts = files.select(F.coalesce(kind, F.lit("")).alias("kind"), secrets.compare_with_planted("body").alias("n"))
+    total = counts.groupBy("kind").agg(F.count(F.lit(1)).alias("files"), *[
+        F.sum(f"n.{c}").alias(c) for c in ("planted", "found", "reported", "correct")])
+    return total.select("*", F.try_divide("found", "planted").alias("recall"),
+                        F.try_divide("correct", "reported").alias("precision"))
+
+
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     docs = _documents(spark, root).select("doc_id", "text")

@@ -281,3 +281,26 @@ def test_a_conversation_of_a_million_turns(spark):
     logs = spark.range(1_200_000).selectExpr("1L conv", "id turn", "'user' role", "'hi' text")
     kept = chat.maximal_conversations(logs.union(logs.where("turn < 3").withColumn("conv", F.lit(2).cast("bigint"))))
     assert [tuple(r) for r in kept.collect()] == [(1, 1_200_000, 1)]
+
+
+def test_conversations_with_tied_turns_against_a_prefix_search(spark):
+    # Chat turns made up for the test: few texts and turn numbers, so that many conversations begin others.
+    rng = random.Random(12)
+    logs = [(conv, rng.choice([None, 1, 1, 2, 3]), rng.choice([None, "user", "user"]), rng.choice([None, "", "a", "b", "c"]))
+            for conv in range(400) for _ in range(rng.randint(1, 4))]
+    df = spark.createDataFrame(logs, "conv_id int, turn int, role string, text string")
+    # Each conversation alone is rendered whole, as a list of turns.
+    alone = {}
+    marked = df.withColumn("digest", F.xxhash64(F.lit(0), F.col("text").isNull(), F.col("text"))).distinct().collect()
+    for r in marked:
+        alone.setdefault(r["conv_id"], []).append(
+            ((r["turn"] is not None, r["turn"] or 0), (r["role"] is not None, r["role"] or ""), r["digest"], r["text"] or ""))
+    alone = {conv: tuple(sorted(turns)) for conv, turns in alone.items()}
+    turns = {conv: tuple(t[1:] for t in x) for conv, x in alone.items()}
+    begun = {x[:n] for x in turns.values() for n in range(len(x))}
+    want = {x for x in turns.values() if x not in begun}
+    got = chat.format_conversations(df).collect()
+    assert {turns[r["conv_id"]] for r in got} == want and len(got) == len(want)
+    assert {r["conv_id"]: r["text"] for r in got} == {conv: "".join(
+        f"<|im_start|>{role[1] or 'unknown'}\n{text}<|im_end|>\n" for role, _, text in turns[conv])
+        for conv in (r["conv_id"] for r in got)}
