@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanscope.llm import language, mixing, packing, personal_data, simhash
-from chanscope.staging import stage
+from chanscope.session import scratch_path
+from chanscope.staging import discard, temporary_stages
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -69,8 +70,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each one's result is written and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to ``documents``; each one's result is written and read again.
+
+    Only the last result stays in the shared work folder.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, function in STAGES:
-        docs, _ = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with temporary_stages(spark):
+            kept = function(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
+        if before:
+            discard(spark, before)
+        before = path
     return docs
