@@ -34,16 +34,52 @@ _CHUNK = 500_000
 
 @dataclass
 class Automaton:
-    """Greedy parser for one language: ``table[state, letter]`` is the next state.
+    """Greedy parser for one language.
 
-    ``_NEW`` is added where the letter starts a new phrase.
+    Only existing moves are stored, all states' in one row: the move of
+    ``letter`` lies at ``base[state] + letter``, if ``owner`` names the state
+    there.  Without one, ``start[letter]`` begins a new phrase, which ``_NEW``
+    marks.
     """
     lang: str
     alphabet: str
-    table: np.ndarray
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+    start: np.ndarray
     learned: int
 
 
+def _shared_row(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``base``, ``owner`` and ``target`` of :class:`Automaton`, with the moves of all states but the first fitted together."""
+    slots = sum(map(len, moves)) * 2 + 4 * width
+    used, base = bytearray(slots), np.zeros(len(moves), np.int64)
+    several = sorted((s for s in range(1, len(moves)) if len(moves[s]) > 1), key=lambda s: -len(moves[s]))
+    size, free = 0, width
+    for state in several:
+        letters = sorted(moves[state])
+        if len(letters) != size:
+            # States with fewer moves may fit where others did not.
+            size, free = len(letters), used.index(0, width)
+        while any(used[free - letters[0] + c] for c in letters):
+            free = used.index(0, free + 1)
+            if free + width >= len(used):
+                used.extend(bytes(slots))
+        base[state] = free - letters[0]
+        for c in letters:
+            used[free - letters[0] + c] = 1
+    single = [s for s in range(1, len(moves)) if len(moves[s]) == 1]
+    used.extend(bytes(len(single)))
+    room = width + np.flatnonzero(np.frombuffer(used, np.uint8)[width:] == 0)[:len(single)]
+    base[single] = room - np.array([next(iter(moves[s])) for s in single], np.int64)
+    at, state, to = np.array([(base[s] + c, s, t) for s in range(1, len(moves)) for c, t in moves[s].items()],
+                             np.int64).reshape(-1, 3).T
+    owner = np.full(int(max(at.max(initial=0), base.max())) + width + 1, -1, np.int32)
+    target = np.zeros(len(owner), np.int32)
+    owner[at], target[at] = state, to
+    return base.astype(np.int32), owner, target
+
+
 def _clean(text: str) -> str:
     """Lower-case letters, with one space for every run of other characters."""
     return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
@@ -77,18 +113,11 @@ def suffix_automaton(text: str, lang: str) -> Automaton:
             else:
                 link[new] = q
         last = new
+    # Letter 0 pads a block and counts nothing; letter 1 is one never learned.
     at = {c: i + 2 for i, c in enumerate(alphabet)}
-    # Letter 0 pads a block and changes nothing; letter 1 is one never learned.
-    table = np.empty((len(moves), len(alphabet) + 2), np.int32)
-    table[:, 1] = _NEW
-    for c, i in at.items():
-        table[:, i] = _NEW + moves[0][c]
-    for state, out in enumerate(moves):
-        table[state, 0] = state
-        for c, to in out.items():
-            if state:
-                table[state, at[c]] = to
-    return Automaton(lang, alphabet, table, len(text))
+    start = np.array([0, _NEW, *(_NEW + moves[0][c] for c in alphabet)], np.int32)
+    return Automaton(lang, alphabet, *_shared_row([{at[c]: to for c, to in out.items()} for out in moves], len(start)),
+                     start, len(text))
 
 
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -157,11 +186,12 @@ def _phrases(grid: np.ndarray, model: Automaton) -> np.ndarray:
     number = np.ones(0x110000, np.int32)
     number[0] = 0
     number[[ord(c) for c in model.alphabet]] = np.arange(2, len(model.alphabet) + 2)
-    flat, width = model.table.ravel(), np.int32(model.table.shape[1])
     state = np.zeros(grid.shape[1], np.int32)
     count = np.zeros(grid.shape[1], np.int32)
     for letters in grid:
-        state = flat[state * width + number[letters]]
+        letter = number[letters]
+        slot = model.base[state] + letter
+        state = np.where(model.owner[slot] == state, model.target[slot], model.start[letter])
         count += state >> 30
         state &= _NEW - 1
     return count

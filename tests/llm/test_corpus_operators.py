@@ -206,7 +206,7 @@ def test_copies_do_not_change_what_a_language_teaches(spark):
     copies = once.crossJoin(spark.range(2_000)).drop("id")
     few, many = language.learn(once), language.learn(copies)
     assert [m.lang for m in many] == ["aa", "bb", "cc"]
-    assert all(a.learned == b.learned and np.array_equal(a.table, b.table) for a, b in zip(few, many))
+    assert all(a.learned == b.learned and np.array_equal(a.owner, b.owner) and np.array_equal(a.target, b.target) for a, b in zip(few, many))
 
 
 def test_phrases_equal_a_greedy_parse():
@@ -304,3 +304,12 @@ def test_conversations_with_tied_turns_against_a_prefix_search(spark):
     assert {r["conv_id"]: r["text"] for r in got} == {conv: "".join(
         f"<|im_start|>{role[1] or 'unknown'}\n{text}<|im_end|>\n" for role, _, text in turns[conv])
         for conv in (r["conv_id"] for r in got)}
+
+
+def test_automata_stay_small_with_large_alphabets():
+    rng = random.Random(4)
+    text = "".join(chr(0x4E00 + rng.randrange(3_000)) for _ in range(40_000))
+    model = language.suffix_automaton(text, "x")
+    assert sum(a.nbytes for a in (model.base, model.owner, model.target, model.start)) < 2_000_000
+    sample = np.array([ord(c) for c in text[500:700] + text[90:95] + "z"], np.int32)
+    assert language._phrases(language._blocks(sample, np.array([len(sample)]))[0], model).tolist() == [3]
