@@ -63,6 +63,11 @@ EXAMPLES = (
     ("version ", "10.2.3000", 0), ("on ", "2020-01-02", 0), ("order ", "1000200030", 0), ("isbn ", "978-3-16-148410", 0),
     ("between ", "1914-1918", 0), ("", "01/02/2020", 0), ("", "1000000", 0), ("values ", "1 2 3 4 5 6 7 8 9", 0),
     ("invoice ", "2020/000123", 0), ("", "31.12.2019", 0), ("", "4000123412341234", 0),
+    # The same forms count or not by the words before them.
+    ("call ", "020 7946 0958", 1), ("tel. ", "01 23 45 67 89", 1), ("phone ", "030 90 18 20", 1), ("fax ", "0301234567", 1),
+    ("order ", "555-010-0199", 0), ("invoice ", "(555) 010-0142", 0), ("ref ", "078-05-1120", 0), ("item ", "555 010 0177", 0),
+    ("order ", "020 7946 0958", 0), ("ref ", "01 23 45 67 89", 0), ("", "1000200030", 0),
+    ("call ", "2020-01-02", 0), ("phone ", "01/02/2020", 0), ("contact ", "1914-1918", 0), ("mail ", "31.12.2019", 0),
 )
 TARGET_PRECISION = 0.95
 _BLOCK = 256
@@ -102,10 +107,12 @@ FEATURES: tuple[Callable[[Column, Column], Column], ...] = (
     lambda s, before: s.rlike(r"[\[(]at[\])]"),
     lambda s, before: s.rlike(r"[().\x20-]"),
     lambda s, before: s.rlike(r"^[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}$|^[0-9]{4}-[0-9]{4}$"),
-    lambda s, before: before.rlike(r"(?i)\b(call|phone|tel|mobile|fax|contact|mail|reach|number|ssn|security)\b"),
+    lambda s, before: before.rlike(r"(?i)\b(call|phone|telefon|t[eé]l|mobile|fax|contact|mail|reach|number|ssn|security)\b"),
     lambda s, before: before.rlike(r"(?i)\b(order|invoice|version|isbn|page|item|ref|id|values|between)\b"),
 )
 _HARMLESS = len(FEATURES) - 1
+#: Spelled-out signs, separators, and words that announce a number.
+_TELLING = 1 << 3 | 1 << 4 | 1 << 6
 
 
 def _pattern(span: Column, before: Column) -> Column:
@@ -187,16 +194,19 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", precision: float = T
     """Patterns that count as personal data, from boosted trees over the whole corpus.
 
     At most ``2**len(FEATURES)`` numbers are counted, scored and collected.
-    The threshold is the lowest score above which the training cases reach
-    ``precision``.
+    A fifth of the texts teaches nothing.  The threshold is the lowest score
+    above which two precisions reach ``precision``: that of the cases of these
+    texts, as often as they occur, and that of the weighted training cases.
     """
     spark = docs.sparkSession
-    found = _matches(docs.select(F.col(text_col).alias("text")), "text")
+    text = F.col(text_col)
+    found = _matches(docs.select(text.alias("text"), (F.pmod(F.xxhash64(text), F.lit(5)) == 0).alias("held")), "text")
 
     def disguised(k: str, change: Callable[[Column], Column]) -> Column:
         cases = F.zip_with(f"_{k}", _context(k), lambda s, b: F.when(VALID[k](s), F.struct(
             _pattern(change(s), b).alias("pattern"), F.lit(1).alias("label"))))
-        return F.filter(cases, lambda c: c.isNotNull())
+        # Bare digits are evidence only behind words such as "call".
+        return F.filter(cases, lambda c: c["pattern"].bitwiseAND(F.lit(_TELLING)) != 0)
 
     def harmless(spans: Column) -> Column:
         new = F.filter(spans, lambda s: (s["rank"] >= len(PATTERNS) + len(SHAPES)) | (
@@ -214,11 +224,13 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", precision: float = T
         harmless(F.col("_known")),
         *[harmless(F.filter(_with_free(F.col("_known"), _proposed(k), k),
                             lambda s: s["rank"] >= len(PATTERNS) + len(SHAPES))) for k in RUNS])
-    seen = known.select(F.inline(cases)).groupBy("pattern", "label").agg(F.count(F.lit(1)).alias("n"))
+    seen = known.select("held", F.inline(cases)).groupBy("pattern", "label").agg(
+        F.count_if(~F.col("held")).alias("n"), F.count_if("held").alias("held"))
     anchors = F.array(*[F.struct(_pattern(F.lit(s), F.lit(b)).alias("pattern"), F.lit(y).alias("label"))
                         for b, s, y in EXAMPLES])
-    counts = seen.union(spark.range(1).select(F.inline(anchors)).withColumn("n", F.lit(1).cast("bigint"))).groupBy(
-        "pattern", "label").agg(F.log1p(F.sum("n")).alias("weight"))
+    counts = seen.union(spark.range(1).select(F.inline(anchors)).select(
+        "*", F.lit(1).cast("bigint"), F.lit(0).cast("bigint"))).groupBy("pattern", "label").agg(
+        F.sum("n").alias("n"), F.sum("held").alias("held")).withColumn("weight", F.log1p("n"))
     # Each case's weight grows slowly with its count, so that rare forms still matter.
     table = _bits(counts).coalesce(1).persist()
     try:
@@ -228,9 +240,9 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", precision: float = T
         scores = model.transform(assembler.transform(_bits(_all_patterns(spark)))).select(
             "pattern", vector_to_array("probability")[1].alias("score"))
         upward = Window.orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-        tally = scores.join(table.groupBy("pattern").agg(
-            F.sum(F.col("weight") * F.col("label")).alias("good"), F.sum("weight").alias("all")), "pattern", "left")
-        right = F.try_divide(F.sum("good").over(upward), F.sum("all").over(upward))
+        sums = [c for n in ("held", "weight") for c in (F.sum(F.col(n) * F.col("label")).alias(f"{n}_good"), F.sum(n).alias(n))]
+        tally = scores.join(table.groupBy("pattern").agg(*sums), "pattern", "left")
+        right = F.least(*[F.try_divide(F.sum(f"{n}_good").over(upward), F.sum(n).over(upward)) for n in ("held", "weight")])
         judged = tally.withColumn("right", right).collect()
     finally:
         table.unpersist()
