@@ -65,6 +65,8 @@ EXAMPLES = (
     ("invoice ", "2020/000123", 0), ("", "31.12.2019", 0), ("", "4000123412341234", 0),
     # The same forms count or not by the words before them.
     ("call ", "020 7946 0958", 1), ("tel. ", "01 23 45 67 89", 1), ("phone ", "030 90 18 20", 1), ("fax ", "0301234567", 1),
+    *((before, number, 1) for before in ("ssn ", "social security number ", "") for number in (
+        "078-05-1120", "219-09-9999", "457-55-5462", "987-65-4320")),
     ("order ", "555-010-0199", 0), ("invoice ", "(555) 010-0142", 0), ("ref ", "078-05-1120", 0), ("item ", "555 010 0177", 0),
     ("order ", "020 7946 0958", 0), ("ref ", "01 23 45 67 89", 0), ("", "1000200030", 0),
     ("call ", "2020-01-02", 0), ("phone ", "01/02/2020", 0), ("contact ", "1914-1918", 0), ("mail ", "31.12.2019", 0),
