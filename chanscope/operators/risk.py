channel_risk_rerun_late_logins: read players per identifier twice, not five times

Symptom: Each run of the risk job read its table of players per device and address five times: once for the report, and twice for each member table.
Evidence: At 2.4 million logins, 21,412,100 rows were read and 739 MB shuffled; at 0.24 million, 2,343,004 rows and 61 MB. Fewer than one player row in ten belonged to a flagged identifier.
Fix: The job lists the flagged identifiers once and keeps only their players; the report and the member tables read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1228 -> 1246 s, shuffle 7.53 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.46 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 403 -> 304 MB; at 6 GB of input CPU 5574 -> 4718 s, shuffle 47.60 -> 26.65 GB, spill 1.91 -> 1.82 GB, read 19.73 -> 14.97 GB, longest task 44 -> 51 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 1405 -> 1080 s, shuffle 7.77 -> 4.37 GB, spill 0.10 -> 0.00 GB, read 3.75 -> 2.66 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 738 -> 839 MB.

@@ -48,11 +48,15 @@ def flagged_from(iu: DataFrame, min_users: Mapping[str, int]) -> DataFrame:
               .where(F.col("user_count") >= F.try_element_at(needed, F.col("kind"))))
 
 
+def users_of(iu: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The rows of ``iu`` with an identifier of ``flagged`` (semi-join, no arrays)."""
+    return iu.join(flagged, ["channel_id", "date", "kind", "identifier"], "left_semi")
+
+
 def members_from(iu: DataFrame, kind: str, min_users: int) -> DataFrame:
-    """One row per player of each flagged identifier (semi-join, no arrays)."""
+    """One row per player of each flagged identifier."""
     one = iu.where(F.col("kind") == kind)
-    flagged = flagged_from(one, {kind: min_users})
-    return one.join(flagged, ["channel_id", "date", "kind", "identifier"], "left_semi").select(
+    return users_of(one, flagged_from(one, {kind: min_users})).select(
         "channel_id", "date", "user_id", "username", F.col("identifier").alias(kind))
 
 

@@ -48,8 +48,8 @@ def build_channel_risk(tables: dict[str, DataFrame], months: Sequence[str], tz:
                        pairs: DataFrame | None = None) -> DataFrame:
     """The four risk counts per covered channel and month, all-zero rows omitted.
 
-    ``pairs`` may hold the rows of :func:`risk.identifier_users`, shared with
-    the member tables of a run.
+    ``pairs`` may hold the rows of :func:`risk.identifier_users`, or only those
+    of flagged identifiers, shared with the member tables of a run.
     """
     windows = month_windows(list(months), 1, tz)
     chans, players = _covered(tables, channel_id, limit)
@@ -166,7 +166,13 @@ def run_channel_risk_job(tables: dict[str, DataFrame], out_root: str,
     months = months_or_current(months, tz)
     windows = month_windows(list(months), 1, tz)
     _, players = _covered(tables, channel_id, limit)
-    pairs, staged = stage(risk.identifier_users(tables["play_logins"], players, windows), "risk-identifiers")
+    spark = tables["play_logins"].sparkSession
+    every, staged = stage(risk.identifier_users(tables["play_logins"], players, windows), "risk-identifiers")
+    # Few identifiers are flagged; the report and both member tables need the players of no others.
+    flagged, listed = stage(risk.flagged_from(every, MIN_USERS), "risk-flagged")
+    pairs, kept = stage(risk.users_of(every, flagged), "risk-flagged-users")
+    discard(spark, staged)
+    discard(spark, listed)
     report = build_channel_risk(tables, months, tz, channel_id, limit, pairs)
     summary = sinks.upsert(report, f"{out_root}/channel_risk", KEY, update_cols=COUNTS, rejects=failed)
     for col, name in (("unique_flag", "shared_device_users"), ("ip", "shared_ip_users")):
@@ -176,7 +182,7 @@ def run_channel_risk_job(tables: dict[str, DataFrame], out_root: str,
                                  "user_id", "username", col)
         sinks.insert_missing(members, f"{out_root}/{name}", ["channel_id", "user_id", col, "date"],
                              partitions=months)
-    discard(tables["play_logins"].sparkSession, staged)
+    discard(spark, kept)
     rejects = _without_users(report_channels(tables["channels"], channel_id, limit),
                              tables["game_users"])
     return {"summary": summary, "rejects": rejects}

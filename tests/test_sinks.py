@@ -12,6 +12,7 @@ from chanscope.plans import user_profile as up
 from chanscope.plans.common import REPORT_MONTHS, load
 from chanscope.session import scratch_path, workspace
 from chanscope.sources import entrants, sinks
+from chanscope.sources.tables import SCHEMAS
 
 
 def _rows(df, cols=None):
@@ -87,6 +88,36 @@ def test_risk_rerun_laws(spark, small_root):
     assert all(any(v != 0 for v in vals) for vals in got.values())
 
 
+def test_risk_job_keeps_only_flagged_identifiers(spark, monkeypatch):
+    # Made-up players: 1 to 6 share the device "d", 1 and 2 the address "i"; some rows lack values or come twice.
+    day = 1577836800  # 2020-01-01 00:00:00 UTC
+    rows = {
+        "channels": [(1, 1, 0, None, None), (2, 1, 0, "b", day), (None, 1, 0, "c", day)],
+        "game_users": [*[(i, None if i == 4 else f"u{i}", 1, day) for i in range(1, 8)], (8, "u8", None, day)],
+        "play_logins": [*[(i, i, f"u{i}", "d", "i" if i < 3 else None, day + i, None) for i in range(1, 7)] * 2,
+                        (7, 7, None, "", "", day, None), (8, 8, "u8", "d", "i", day, None),
+                        (9, None, "u9", "d", "i", day, None), (10, 1, "u1", None, "i", None, None)],
+        "game_roles": [(1, "u2", 1, 1, 1, day, 5), (2, None, 1, 1, 1, day, 5)],
+    }
+    t = {name: spark.createDataFrame(r, SCHEMAS[name]) for name, r in rows.items()}
+    unshared, made = [], cr.risk.members_from
+
+    def members(pairs, kind, least):
+        flagged = cr.risk.flagged_from(pairs, cr.MIN_USERS)
+        unshared.append(pairs.join(flagged, ["channel_id", "date", "kind", "identifier"], "left_anti").count())
+        return made(pairs, kind, least)
+
+    monkeypatch.setattr(cr.risk, "members_from", members)
+    out = scratch_path(spark, "flagged-test")
+    cr.run_channel_risk_job(t, out, ["2020-01"])
+    assert unshared == [0, 0]
+    counts = spark.read.parquet(f"{out}/channel_risk").select("channel_id", "date", *cr.COUNTS)
+    assert _rows(counts) == [(1, "2020-01", 1, 0, 6, 1)]
+    devices = spark.read.parquet(f"{out}/shared_device_users").orderBy("user_id").collect()
+    assert [(r["user_id"], r["username"], r["unique_flag"]) for r in devices] == [
+        (i, None if i == 4 else f"u{i}", "d") for i in range(1, 7)]
+
+
 def test_member_tables_are_insert_only(spark, root):
     t = load(spark, root, "channels", "game_users", "play_logins", "game_roles")
     out = scratch_path(spark, "members-test")
