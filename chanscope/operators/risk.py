channel_risk_rerun_late_logins: count one-login players without moving each login

Symptom: To find players with a single device-tagged login in a month, every login was shuffled to remove repeats, and shuffled again to be counted.
Evidence: At 2.4 million logins, the job shuffled 578 MB and used 763 CPU seconds a GB; at 0.24 million, it shuffled 42 MB.
Fix: A player has one such login when the least and the greatest are the same, so each task hands on one row per player and month. Repeated logins need no removal, and a very busy player is a few rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1228 -> 1246 s, shuffle 7.53 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.46 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 403 -> 304 MB; at 6 GB of input CPU 5574 -> 4718 s, shuffle 47.60 -> 26.65 GB, spill 1.91 -> 1.82 GB, read 19.73 -> 14.97 GB, longest task 44 -> 51 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 1405 -> 1080 s, shuffle 7.77 -> 4.37 GB, spill 0.10 -> 0.00 GB, read 3.75 -> 2.66 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 738 -> 839 MB.

@@ -108,13 +108,13 @@ def one_login_users(logins: DataFrame, players: DataFrame,
 
     Logins with a NULL device do not count against the player; ``username``
     is the greatest non-NULL login username (byte order) of the month.
+    Repeated login rows count once: a player's least and greatest device-tagged
+    logins are then the same, so each task hands on one row per player and month.
     """
-    lg = (windowed_logins(logins, windows)
-          .select("login_id", "user_id", "date", "unique_flag", "username")
-          .distinct())
-    per_user = lg.groupBy("user_id", "date").agg(
-        F.count("unique_flag").alias("tagged"), F.max("username").alias("username"))
-    ones = per_user.filter((F.col("tagged") == 1) & F.col("username").isNotNull())
+    tagged = F.when(F.col("unique_flag").isNotNull(), F.struct("login_id", "unique_flag", "username"))
+    per_user = windowed_logins(logins, windows).groupBy("user_id", "date").agg(
+        F.min(tagged).alias("least"), F.max(tagged).alias("greatest"), F.max("username").alias("username"))
+    ones = per_user.filter((F.col("least") == F.col("greatest")) & F.col("username").isNotNull())
     return ones.join(players.select("user_id", "channel_id"), "user_id").select(
         "channel_id", "date", "user_id", "username")
 
